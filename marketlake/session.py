@@ -33,6 +33,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marke
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for k, v in SCALE_SETTINGS.items():
         builder = builder.config(k, v)
