@@ -1,0 +1,53 @@
+"""Frequent items in one bounded-memory pass (Misra-Gries summaries).
+
+Each partition keeps at most ``k`` counters.  When a new item arrives and
+all counters are taken, every counter is decreased by the smallest one
+that would have to go, and counters at zero are dropped.  A partition's
+counter for an item then undercounts its true count by at most
+``n_partition / (k + 1)``.  Summing the per-partition counters of an item
+(a shuffle of at most ``k`` rows per partition) undercounts by at most
+``N / (k + 1)`` over the whole input, so ``k = 1000`` keeps every estimate
+within ``0.001 * N`` of the exact count.
+
+Batches are reduced with pandas ``value_counts`` before they touch the
+summary, so per-row Python work stays small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    values = sorted(counts.values(), reverse=True)
+    cut = values[k]
+    return {item: c - cut for item, c in counts.items() if c > cut}
+
+
+def _summaries(column: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for pdf in batches:
+            for item, c in pdf[column].dropna().value_counts().items():
+                counts[item] = counts.get(item, 0) + int(c)
+            counts = _reduce(counts, k)
+        yield pd.DataFrame({column: list(counts.keys()), "count": list(counts.values())}, dtype="int64")
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
+    """Per item: a lower-bound count estimate, from merged per-partition summaries.
+
+    ``column`` must be an integer column; nulls are ignored.  The result
+    holds at most ``k`` rows per input partition.
+    """
+    items = df.select(F.col(column).cast("bigint").alias(column)).where(F.col(column).isNotNull())
+    partial = items.mapInPandas(_summaries(column, k), schema=f"{column} BIGINT, count BIGINT")
+    return partial.groupBy(column).agg(F.sum("count").alias("count"))
