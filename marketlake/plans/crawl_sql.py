@@ -146,3 +146,12 @@ planned AS (
 SELECT kind, key, page FROM (SELECT * FROM requested UNION SELECT * FROM planned)
 EXCEPT SELECT kind, key, page FROM valid
 """
+
+HOURLY_ACTIVITY_SQL = (
+    _ALL
+    + """, once AS (SELECT DISTINCT source, response_id, status, fetched_at FROM attempts)
+SELECT source, date_trunc('hour', fetched_at) AS hour, count(*) AS responses,
+  count(*) FILTER (WHERE status = 200) AS ok_responses
+FROM once GROUP BY ALL
+"""
+)
