@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.session import ship_package
+
 
 def _reduce(counts: dict, k: int) -> dict:
     if len(counts) <= k:
@@ -48,6 +50,7 @@ def frequent_items(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
     ``column`` must be an integer column; nulls are ignored.  The result
     holds at most ``k`` rows per input partition.
     """
+    ship_package(df.sparkSession)
     items = df.select(F.col(column).cast("bigint").alias(column)).where(F.col(column).isNotNull())
     partial = items.mapInPandas(_summaries(column, k), schema=f"{column} BIGINT, count BIGINT")
     return partial.groupBy(column).agg(F.sum("count").alias("count"))
