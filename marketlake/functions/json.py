@@ -81,3 +81,51 @@ def get_double(v: Column, path: str) -> Column:
 def get_text(v: Column, path: str) -> Column:
     """The text at ``path`` exactly as sent, NULL when absent, null or not text."""
     return F.when(is_text(v, path), F.variant_get(v, path, "string"))
+
+
+class Kinds:
+    """Type names of several paths, computed once each.
+
+    ``Kinds.columns(v, paths)`` gives one column per path (to select in a
+    projection of its own); ``Kinds(...)`` then answers type questions from
+    those columns instead of re-inspecting the variant for every use.
+    """
+
+    def __init__(self, v: Column, paths):
+        self.v = v
+        self.names = {p: "_k" + "".join(ch if ch.isalnum() else "_" for ch in p) for p in paths}
+
+    def columns(self) -> list[Column]:
+        return [F.schema_of_variant(field(self.v, p)).alias(n) for p, n in self.names.items()]
+
+    def kind(self, path: str) -> Column:
+        return F.col(self.names[path])
+
+    def missing(self, path: str) -> Column:
+        k = self.kind(path)
+        return k.isNull() | (k == "VOID")
+
+    def integer(self, path: str) -> Column:
+        return self.kind(path).isin(*INTEGER_KINDS)
+
+    def number(self, path: str) -> Column:
+        k = self.kind(path)
+        return k.isin(*INTEGER_KINDS) | k.isin(*FRACTION_KINDS) | k.startswith("DECIMAL")
+
+    def text(self, path: str) -> Column:
+        return self.kind(path) == "STRING"
+
+    def obj(self, path: str) -> Column:
+        return self.kind(path).startswith("OBJECT")
+
+    def optional(self, path: str, check) -> Column:
+        return self.missing(path) | check(path)
+
+    def long(self, path: str) -> Column:
+        return F.when(self.integer(path), F.variant_get(self.v, path, "bigint"))
+
+    def double(self, path: str) -> Column:
+        return F.when(self.number(path), F.variant_get(self.v, path, "double"))
+
+    def string(self, path: str) -> Column:
+        return F.when(self.text(path), F.variant_get(self.v, path, "string"))

@@ -34,3 +34,4 @@ def latest_per_key(
     value_struct = F.struct(*_cols(values))
     picked = df.groupBy(*keys).agg(F.max_by(value_struct, F.struct(*_cols(order))).alias("_picked"))
     return picked.select(*keys, "_picked.*")
+

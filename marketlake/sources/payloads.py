@@ -54,6 +54,19 @@ def _opens_object(body: str) -> Column:
     )
 
 
+def decoded_once(df: DataFrame) -> DataFrame:
+    """Pass decoded rows through a generator so later filters stay above it.
+
+    Catalyst pushes a filter below a projection by substituting each
+    projected column with its expression.  For columns decoded from a JSON
+    body that would copy the parse into the filter once per referenced
+    column.  Filters are not pushed into the output of a generator
+    (``inline``), so the body is parsed exactly once per row, whatever
+    filters follow.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _status_reason(status: Column, is_obj: Column) -> Column:
     return (
         F.when(status.isNull(), F.lit("no_response"))
@@ -68,40 +81,47 @@ def is_ok_object(status: Column, body: str = "body") -> Column:
     return F.coalesce((status == 200) & v.isNotNull() & _opens_object(body), F.lit(False))
 
 
-def _product_types_ok(v: Column) -> Column:
-    opt = J.optional_ok
-    brand_ok = J.is_missing(v, "$.brand") | (
-        J.is_object(v, "$.brand") & opt(v, "$.brand.name", J.is_text)
-    )
-    categories_ok = J.is_missing(v, "$.categories") | (
-        J.is_object(v, "$.categories")
-        & opt(v, "$.categories.id", J.is_integer)
-        & opt(v, "$.categories.name", J.is_text)
-    )
-    seller_ok = J.is_missing(v, "$.current_seller") | (
-        J.is_object(v, "$.current_seller")
-        & opt(v, "$.current_seller.id", J.is_integer)
-        & opt(v, "$.current_seller.link", J.is_text)
-        & opt(v, "$.current_seller.logo", J.is_text)
-        & opt(v, "$.current_seller.name", J.is_text)
-        & opt(v, "$.current_seller.store_id", J.is_integer)
-    )
-    stock_ok = J.is_missing(v, "$.stock_item") | (
-        J.is_object(v, "$.stock_item") & opt(v, "$.stock_item.qty", J.is_integer)
-    )
-    sold_ok = (
-        J.is_missing(v, "$.quantity_sold")
-        | J.is_integer(v, "$.quantity_sold")
-        | (J.is_object(v, "$.quantity_sold") & opt(v, "$.quantity_sold.value", J.is_integer))
-    )
+PRODUCT_PATHS = (
+    "$.id", "$.name", "$.description", "$.price", "$.list_price", "$.original_price",
+    "$.brand", "$.brand.name", "$.categories", "$.categories.id", "$.categories.name",
+    "$.current_seller", "$.current_seller.id", "$.current_seller.link", "$.current_seller.logo",
+    "$.current_seller.name", "$.current_seller.store_id", "$.stock_item", "$.stock_item.qty",
+    "$.quantity_sold", "$.quantity_sold.value",
+)
+
+
+def _product_types_ok(k: J.Kinds) -> Column:
+    opt = k.optional
+
+    def obj_of(path, *checks):
+        inner = F.lit(True)
+        for c in checks:
+            inner = inner & c
+        return k.missing(path) | (k.obj(path) & inner)
+
     return (
-        J.is_integer(v, "$.id")
-        & opt(v, "$.name", J.is_text)
-        & opt(v, "$.description", J.is_text)
-        & opt(v, "$.price", J.is_number)
-        & opt(v, "$.list_price", J.is_number)
-        & opt(v, "$.original_price", J.is_number)
-        & brand_ok & categories_ok & seller_ok & stock_ok & sold_ok
+        k.integer("$.id")
+        & opt("$.name", k.text)
+        & opt("$.description", k.text)
+        & opt("$.price", k.number)
+        & opt("$.list_price", k.number)
+        & opt("$.original_price", k.number)
+        & obj_of("$.brand", opt("$.brand.name", k.text))
+        & obj_of("$.categories", opt("$.categories.id", k.integer), opt("$.categories.name", k.text))
+        & obj_of(
+            "$.current_seller",
+            opt("$.current_seller.id", k.integer),
+            opt("$.current_seller.link", k.text),
+            opt("$.current_seller.logo", k.text),
+            opt("$.current_seller.name", k.text),
+            opt("$.current_seller.store_id", k.integer),
+        )
+        & obj_of("$.stock_item", opt("$.stock_item.qty", k.integer))
+        & (
+            k.missing("$.quantity_sold")
+            | k.integer("$.quantity_sold")
+            | (k.obj("$.quantity_sold") & opt("$.quantity_sold.value", k.integer))
+        )
     )
 
 
@@ -111,8 +131,12 @@ def decode_products(responses: DataFrame) -> DataFrame:
     Input: landed product attempts.  Output keeps ``response_id, run_date,
     key, page, status, fetched_at`` and adds ``reason`` (NULL when valid) and
     ``id, name, price, list_price, original_price, description, brand,
-    categories, current_seller, stock_qty, quantity_sold``; typed fields are
-    only filled for valid responses.
+    categories, current_seller, stock_qty, quantity_sold``.  Callers keep
+    the rows with a NULL reason.
+
+    The body is parsed once; the JSON type of every declared path is then
+    computed once, in a projection of its own, and every check and typed
+    value reads those columns.
     """
     parsed = responses.select(
         "response_id", "run_date", "key", "page", "status", "fetched_at",
@@ -120,46 +144,42 @@ def decode_products(responses: DataFrame) -> DataFrame:
         _opens_object("body").alias("_brace"),
     )
     v = F.col("_v")
+    k = J.Kinds(v, PRODUCT_PATHS)
+    typed = parsed.select("*", *k.columns())
     is_obj = v.isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))
     reason = (
         _status_reason(F.col("status"), is_obj)
-        .when(J.is_missing(v, "$.id"), F.lit("error_document"))
-        .when(~_product_types_ok(v), F.lit("bad_type"))
+        .when(k.missing("$.id"), F.lit("error_document"))
+        .when(~_product_types_ok(k), F.lit("bad_type"))
     )
-    text = J.get_text
     seller = F.when(
-        J.is_object(v, "$.current_seller"),
+        k.obj("$.current_seller"),
         F.struct(
-            J.get_long(v, "$.current_seller.id").alias("id"),
-            text(v, "$.current_seller.link").alias("link"),
-            text(v, "$.current_seller.logo").alias("logo"),
-            text(v, "$.current_seller.name").alias("name"),
-            J.get_long(v, "$.current_seller.store_id").alias("store_id"),
+            k.long("$.current_seller.id").alias("id"),
+            k.string("$.current_seller.link").alias("link"),
+            k.string("$.current_seller.logo").alias("logo"),
+            k.string("$.current_seller.name").alias("name"),
+            k.long("$.current_seller.store_id").alias("store_id"),
         ),
     )
-    return parsed.select(
+    return decoded_once(typed.select(
         "response_id", "run_date", "key", "page", "status", "fetched_at",
         reason.alias("reason"),
-        J.get_long(v, "$.id").alias("id"),
-        text(v, "$.name").alias("name"),
-        J.get_double(v, "$.price").alias("price"),
-        J.get_double(v, "$.list_price").alias("list_price"),
-        J.get_double(v, "$.original_price").alias("original_price"),
-        text(v, "$.description").alias("description"),
-        F.when(J.is_object(v, "$.brand"), F.struct(text(v, "$.brand.name").alias("name"))).alias("brand"),
+        k.long("$.id").alias("id"),
+        k.string("$.name").alias("name"),
+        k.double("$.price").alias("price"),
+        k.double("$.list_price").alias("list_price"),
+        k.double("$.original_price").alias("original_price"),
+        k.string("$.description").alias("description"),
+        F.when(k.obj("$.brand"), F.struct(k.string("$.brand.name").alias("name"))).alias("brand"),
         F.when(
-            J.is_object(v, "$.categories"),
-            F.struct(
-                J.get_long(v, "$.categories.id").alias("id"),
-                text(v, "$.categories.name").alias("name"),
-            ),
+            k.obj("$.categories"),
+            F.struct(k.long("$.categories.id").alias("id"), k.string("$.categories.name").alias("name")),
         ).alias("categories"),
         seller.alias("current_seller"),
-        J.get_long(v, "$.stock_item.qty").alias("stock_qty"),
-        F.coalesce(
-            J.get_long(v, "$.quantity_sold"), J.get_long(v, "$.quantity_sold.value")
-        ).alias("quantity_sold"),
-    )
+        k.long("$.stock_item.qty").alias("stock_qty"),
+        F.coalesce(k.long("$.quantity_sold"), k.long("$.quantity_sold.value")).alias("quantity_sold"),
+    ))
 
 
 def _review_item(e: Column, with_text: bool) -> Column:
@@ -218,13 +238,13 @@ def decode_pages(responses: DataFrame, kind: str, with_text: bool = False) -> Da
     else:
         raise ValueError(f"unknown page kind {kind!r}")
     page_valid = ok & F.coalesce(has_data, F.lit(False))
-    return parsed.select(
+    return decoded_once(parsed.select(
         "response_id", "run_date", "key", "page", "status", "fetched_at",
         reason.alias("reason"),
         page_valid.alias("page_valid"),
         F.when(ok, last_page).alias("last_page"),
         F.when(page_valid, items).alias("items"),
-    )
+    ))
 
 
 def review_item_columns(item: str = "item", with_text: bool = False) -> list[Column]:
