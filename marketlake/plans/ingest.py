@@ -63,20 +63,47 @@ def latest_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_attempts_from(read_all_responses(spark, data_dir))
 
 
-def chosen_pages(decoded: DataFrame) -> DataFrame:
+def page_summary(decoded: DataFrame) -> DataFrame:
+    """One row per requested page (run_date, key, page), from one aggregation:
+
+    ``chosen``: the valid attempt with the latest fetched_at, then largest
+    response_id (struct of response_id, fetched_at, items; NULL when no
+    attempt is valid) and ``last_page``: the integer paging.last_page of
+    the latest usable attempt of a page 1 (NULL otherwise).
+
+    Every later use (chosen pages, page counts, product-runs) reads this one
+    frame, so Spark reuses its shuffle and each body is parsed once.
+    """
+    order = F.struct(*ORDER_ATTEMPT)
+    usable = (F.col("page") == 1) & F.col("last_page").isNotNull()
+    return decoded.groupBy("run_date", "key", "page").agg(
+        F.max_by(
+            F.when(F.col("page_valid"), F.struct("response_id", "fetched_at", "items")),
+            F.when(F.col("page_valid"), order),
+        ).alias("chosen"),
+        F.max_by(F.when(usable, F.col("last_page")), F.when(usable, order)).alias("last_page"),
+    )
+
+
+def chosen_pages(decoded: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per (run_date, key, page): the valid page attempt with the latest
     fetched_at, then largest response_id, with its items."""
-    valid = decoded.where("page_valid")
-    return latest_per_key(
-        valid, ["run_date", "key", "page"], ORDER_ATTEMPT, ["response_id", "fetched_at", "items"]
+    summary = page_summary(decoded) if summary is None else summary
+    return summary.where(F.col("chosen").isNotNull()).select(
+        "run_date", "key", "page",
+        F.col("chosen.response_id").alias("response_id"),
+        F.col("chosen.fetched_at").alias("fetched_at"),
+        F.col("chosen.items").alias("items"),
     )
 
 
-def page_counts(decoded: DataFrame) -> DataFrame:
+def page_counts(decoded: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per (run_date, key): ``last_page`` from the latest usable page 1
     (status 200, JSON object, integer paging.last_page)."""
-    usable = decoded.where((F.col("page") == 1) & F.col("last_page").isNotNull())
-    return latest_per_key(usable, ["run_date", "key"], ORDER_ATTEMPT, ["last_page"])
+    summary = page_summary(decoded) if summary is None else summary
+    return summary.where((F.col("page") == 1) & F.col("last_page").isNotNull()).select(
+        "run_date", "key", "last_page"
+    )
 
 
 def plan_pages_from(listing: DataFrame, review: DataFrame) -> DataFrame:
@@ -145,8 +172,7 @@ def product_details(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reviews
 
 
-def review_records_from(review: DataFrame, with_text: bool = False) -> DataFrame:
-    pages = chosen_pages(P.decode_pages(review, "review", with_text=with_text))
+def _records_from_pages(pages: DataFrame, with_text: bool) -> DataFrame:
     exploded = pages.select(
         "run_date", "key", "page", "fetched_at", F.posexplode("items").alias("pos", "item")
     )
@@ -158,12 +184,17 @@ def review_records_from(review: DataFrame, with_text: bool = False) -> DataFrame
     )
 
 
+def review_records_from(review: DataFrame, with_text: bool = False) -> DataFrame:
+    pages = chosen_pages(P.decode_pages(review, "review", with_text=with_text))
+    return _records_from_pages(pages, with_text)
+
+
 def review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per review occurrence on valid review pages."""
     return review_records_from(landed(spark, data_dir, "review")).select(*P.REVIEW_RECORD_COLUMNS)
 
 
-def review_run_status(review: DataFrame) -> DataFrame:
+def review_run_status(review: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per product-run (run_date, key) with any review page row: whether all
     planned pages arrived valid.
 
@@ -171,10 +202,10 @@ def review_run_status(review: DataFrame) -> DataFrame:
     page 1 gives no integer last_page is incomplete; last_page 0 or below is
     complete with nothing to read.
     """
-    decoded = P.decode_pages(review, "review")
-    runs = review.select("run_date", "key").distinct()
-    counts = page_counts(decoded)
-    valid_pages = decoded.where("page_valid").select("run_date", "key", "page").distinct()
+    summary = page_summary(P.decode_pages(review, "review")) if summary is None else summary
+    runs = summary.select("run_date", "key").distinct()
+    counts = page_counts(None, summary)
+    valid_pages = summary.where(F.col("chosen").isNotNull()).select("run_date", "key", "page")
     planned_ok = (
         valid_pages.join(counts, ["run_date", "key"])
         .where((F.col("page") >= 1) & (F.col("page") <= F.col("last_page")))
@@ -190,8 +221,9 @@ def review_run_status(review: DataFrame) -> DataFrame:
 
 
 def complete_reviews_from(review: DataFrame, with_text: bool = False) -> DataFrame:
-    status = review_run_status(review).where("complete").select("run_date", "key")
-    records = review_records_from(review, with_text=with_text)
+    summary = page_summary(P.decode_pages(review, "review", with_text=with_text))
+    status = review_run_status(review, summary).where("complete").select("run_date", "key")
+    records = _records_from_pages(chosen_pages(None, summary), with_text)
     return records.join(status, ["run_date", "key"], "left_semi")
 
 
