@@ -1,7 +1,7 @@
 """Crawl health, checks, calendar probes and request planning against reference SQL."""
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 from marketlake.plans import crawl as Q
 from marketlake.plans import crawl_sql as S

@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 from marketlake.operators.heavy_hitters import frequent_items
 from marketlake.plans import approx as A
@@ -33,6 +33,15 @@ def test_components_on_a_chain(spark):
     assert got == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7, 5: 5}
 
 
+def test_components_on_a_long_chain(spark):
+    """500 products, each sharing one reviewer with the next."""
+    edges = spark.createDataFrame(
+        [(i + d, 1000 + i) for i in range(500) for d in (0, 1)], "product_id BIGINT, customer_id BIGINT"
+    )
+    got = {r.product_id: r.component_id for r in G.connected_products(edges).collect()}
+    assert got == dict.fromkeys(range(501), 0)
+
+
 def test_distinct_reviewers_within_bounds(spark, sf_dir):
     rows = M.fact_reviews(spark, sf_dir).where("product_id IS NOT NULL AND customer_id IS NOT NULL")
     pairs = rows.select("product_id", "customer_id").distinct()

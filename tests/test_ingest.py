@@ -1,7 +1,7 @@
 """Ingest queries against their reference SQL, on the regular and the odd tables."""
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 from marketlake.plans import ingest as I
 from marketlake.plans import ingest_sql as S

@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 
 from marketlake.jobs import loads as L
 from marketlake.operators import merge

@@ -1,7 +1,7 @@
 """Warehouse tables against their reference SQL, on the regular and the odd tables."""
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 from marketlake.plans import model as M
 from marketlake.plans import model_sql as S

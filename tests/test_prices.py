@@ -1,7 +1,7 @@
 """Price and listing analytics against their reference SQL."""
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 from marketlake.plans import prices as Q
 from marketlake.plans import prices_sql as S

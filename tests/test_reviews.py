@@ -1,7 +1,7 @@
 """Review analytics against their reference SQL."""
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 from marketlake.plans import reviews as Q
 from marketlake.plans import reviews_sql as S

@@ -5,7 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 
 from marketlake.plans import ingest as I
 from marketlake.plans import model as M
