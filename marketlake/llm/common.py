@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,3 +69,37 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     first = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_first"))
     inside = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
     return ranged.join(first, "_part").withColumn("position", F.col("_first") + inside).drop("_at", "_part", "_first")
+
+
+def tiled(members: DataFrame, group: list[str], size: int) -> DataFrame:
+    """``members`` (``group`` columns, ``id``), cut so that all pairs of a
+    group can be compared in pieces of bounded size.
+
+    A group beyond ``size`` members is cut into tiles, and every two of its
+    tiles meet in one piece (``first``, ``second``); ``tile`` tells them apart.
+    """
+    tiles = members.groupBy(*group).agg(F.ceil(F.count("*") / size).cast("int").alias("_tiles"), F.count("*").alias("_n"))
+    members = members.join(tiles.where("_n > 1"), group).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("_tiles")).cast("int"))
+    members = members.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    pieces = {"first": F.least("tile", "_other"), "second": F.greatest("tile", "_other")}
+    return members.withColumns(pieces).drop("_tiles", "_n", "_other")
+
+
+def per_piece(members: DataFrame, group: list[str], work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``work`` returns for the rows of every piece of :func:`tiled` members."""
+    by = [*group, "first", "second"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            place = rows[by].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(1)])
+            found = [work(rows.iloc[i:j]) for i, j in zip(starts, starts[1:]) if j > i + 1]
+            rest = rows.iloc[starts[-1] :]
+            if found:
+                yield pd.concat(found)
+        if rest is not None and len(rest) > 1:
+            yield work(rest)
+
+    return members.repartition(*by).sortWithinPartitions(*by).mapInPandas(run, schema)

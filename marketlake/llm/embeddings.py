@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table
+from marketlake.llm.common import per_piece, read_table, tiled
 from marketlake.operators.components import connected_components
 from marketlake.session import ship_package, stored
 
@@ -89,25 +89,6 @@ def near_pairs(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[own], "links": links[own].astype(np.int64), "mate": ids[group][own]})
 
 
-def linked(cosine: float):
-    """:func:`near_pairs` for rows that come sorted by bucket."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_ = None
-        for batch in batches:
-            rows = batch if open_ is None else pd.concat([open_, batch], ignore_index=True)
-            place = rows[["table", "key", "first", "second"]].to_numpy()
-            starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(1)])
-            found = [near_pairs(rows.iloc[i:j], cosine) for i, j in zip(starts, starts[1:]) if j > i + 1]
-            open_ = rows.iloc[starts[-1] :]
-            if found:
-                yield pd.concat(found)
-        if open_ is not None and len(open_) > 1:
-            yield near_pairs(open_, cosine)
-
-    return run
-
-
 def link_embeddings(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.995) -> DataFrame:
     """Links between vectors (``vec_id``, ``embedding``) of at least this cosine.
 
@@ -142,15 +123,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.
     found = stored(found.withColumn("keys", bucket_keys(F.col("vector"), width, tables)), "vectors")
 
     places = found.select("id", F.posexplode("keys").alias("table", "key"))
-    full = places.groupBy("table", "key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n"))
-    places = places.join(full.where("n > 1"), ["table", "key"]).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
-    other = places.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    other = other.select("id", "table", "key", "tile", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"))
-    members = other.join(found.select("id", "copies", "vector", "keys"), "id")
-    by = ["table", "key", "first", "second"]
-    links = stored(
-        members.repartition(*by).sortWithinPartitions(*by).mapInPandas(linked(cosine), "id long, links long, mate long"), "links"
-    )
+    members = tiled(places, ["table", "key"], TILE).join(found.select("id", "copies", "vector", "keys"), "id")
+    links = per_piece(members, ["table", "key"], lambda rows: near_pairs(rows, cosine), "id long, links long, mate long")
+    links = stored(links, "links")
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select("id", "mate")).withColumnRenamed("node", "id")
     classes = found.select("a", "b", "id", "copies").join(counts, "id", "left").join(groups, "id", "left").withColumn("usable", F.lit(True))

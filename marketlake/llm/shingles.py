@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from marketlake.llm.common import read_table
+from marketlake.llm.common import per_piece, read_table, tiled
 from marketlake.operators.components import connected_components
 from marketlake.session import ship_package, stored
 
@@ -18,6 +18,8 @@ from marketlake.session import ship_package, stored
 WORDS, LINK = 5, 80
 #: Groups whose counts make a document's point, and slots that count how common a shingle is.
 GROUPS, SLOTS = 128, 1 << 18
+#: Sets compared with each other at a time.
+TILE = 512
 
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -107,20 +109,32 @@ def rare_first(common: np.ndarray):
 
 
 def points_and_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sets with their points, one byte per group: 255 and more is 255."""
     for batch in batches:
         sets = [shingle_set(t) for t in batch["text"]]
-        points = [np.bincount((s >> np.uint64(40)) % np.uint64(GROUPS), minlength=GROUPS).astype("<i4").tobytes() for s in sets]
+        counts = (np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets)
+        points = [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]
         yield pd.DataFrame({"id": [set_id(s) for s in sets], "point": points, "shingles": [s.tobytes() for s in sets]})
 
 
-@F.pandas_udf(BooleanType())
-def may_link(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether the summed minima of two points leave room for a link."""
-    if not len(a):
-        return pd.Series([], dtype=bool)
-    x, y = (np.frombuffer(b"".join(p), "<i4").reshape(-1, GROUPS) for p in (a, b))
-    shared, total = np.minimum(x, y).sum(1), x.sum(1) + y.sum(1)
-    return pd.Series(100 * shared >= LINK * (total - shared))
+def possible_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs from different groups whose points leave room for a link.
+
+    Two sets share no more than the summed minima of their counts.  Where a
+    count of 255 stands for more, the smaller set is the bound.
+    """
+    points = np.frombuffer(b"".join(rows["point"]), np.uint8).reshape(-1, GROUPS)
+    ids, sizes, groups, tile = (rows[c].to_numpy() for c in ("id", "n", "group", "tile"))
+    full, across, pairs = (points == 255).any(1), rows["first"].iloc[0] != rows["second"].iloc[0], []
+    for i in range(len(rows) - 1):
+        shared = np.minimum(points[i], points[i + 1 :]).sum(1, dtype=np.int64)
+        least = np.minimum(sizes[i], sizes[i + 1 :])
+        shared = np.where(full[i] & full[i + 1 :], least, np.minimum(shared, least))
+        own = (100 * shared >= LINK * (sizes[i] + sizes[i + 1 :] - shared)) & (groups[i] != groups[i + 1 :])
+        if across:
+            own &= tile[i] != tile[i + 1 :]
+        pairs += [(min(ids[i], b), max(ids[i], b)) for b in ids[i + 1 :][own].tolist()]
+    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
 
 @F.pandas_udf(BooleanType())
@@ -136,12 +150,10 @@ def do_link(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets link: first by their points, then exactly."""
-    for column, test in (("point", may_link), ("shingles", do_link)):
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"_{side}")), side)
-        pairs = pairs.where(test("_a", "_b")).select("a", "b")
-    return pairs
+    """The pairs (a, b) whose sets link."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"_{side}")), side)
+    return pairs.where(do_link("_a", "_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -200,11 +212,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = keys.select("key", "id", "n").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     several = keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     keys = stored(keys.join(several, "key", "left_semi").select("key", "id", "n", "group"), "keys")
-    other = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "group")))
-    apart = keys.join(other, "key").where(
-        (F.col("group") < F.col("other_group")) & (100 * F.least("n", "other_n") >= LINK * F.greatest("n", "other_n"))
-    )
-    more = linked_pairs(apart.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), sets)
+    members = tiled(keys, ["key"], TILE).join(sets.select("id", "point"), "id")
+    apart = per_piece(members, ["key"], possible_links, "a long, b long").distinct()
+    more = linked_pairs(apart, sets)
     groups = connected_components(links.union(stored(more, "links"))).withColumnRenamed("node", "id")
 
     rows = sizes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
