@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from marketlake.llm.common import per_piece, read_table, tiled
+from marketlake.llm.common import read_table
 from marketlake.operators.components import connected_components
 from marketlake.session import ship_package, stored
 
@@ -18,8 +18,6 @@ from marketlake.session import ship_package, stored
 WORDS, LINK = 5, 80
 #: Groups whose counts make a document's point, and slots that count how common a shingle is.
 GROUPS, SLOTS = 128, 1 << 18
-#: Sets compared with each other at a time.
-TILE = 512
 
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -117,24 +115,15 @@ def points_and_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": [set_id(s) for s in sets], "point": points, "shingles": [s.tobytes() for s in sets]})
 
 
-def possible_links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs from different groups whose points leave room for a link.
-
-    Two sets share no more than the summed minima of their counts.  Where a
-    count of 255 stands for more, the smaller set is the bound.
-    """
-    points = np.frombuffer(b"".join(rows["point"]), np.uint8).reshape(-1, GROUPS)
-    ids, sizes, groups, tile = (rows[c].to_numpy() for c in ("id", "n", "group", "tile"))
-    full, across, pairs = (points == 255).any(1), rows["first"].iloc[0] != rows["second"].iloc[0], []
-    for i in range(len(rows) - 1):
-        shared = np.minimum(points[i], points[i + 1 :]).sum(1, dtype=np.int64)
-        least = np.minimum(sizes[i], sizes[i + 1 :])
-        shared = np.where(full[i] & full[i + 1 :], least, np.minimum(shared, least))
-        own = (100 * shared >= LINK * (sizes[i] + sizes[i + 1 :] - shared)) & (groups[i] != groups[i + 1 :])
-        if across:
-            own &= tile[i] != tile[i + 1 :]
-        pairs += [(min(ids[i], b), max(ids[i], b)) for b in ids[i + 1 :][own].tolist()]
-    return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+@F.pandas_udf(BooleanType())
+def may_link(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether the summed minima of two points leave room for a link; true
+    where a count of 255 may stand for more."""
+    if not len(a):
+        return pd.Series([], dtype=bool)
+    x, y = (np.frombuffer(b"".join(p), np.uint8).reshape(-1, GROUPS) for p in (a, b))
+    shared, total = np.minimum(x, y).sum(1, dtype=np.int64), x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64)
+    return pd.Series((100 * shared >= LINK * (total - shared)) | (x == 255).any(1) | (y == 255).any(1))
 
 
 @F.pandas_udf(BooleanType())
@@ -149,11 +138,23 @@ def do_link(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
+def room_for_link(other: str) -> Column:
+    """Whether two sets could link by their sizes ``n`` and the ``most`` that each can share."""
+    shared = F.least("most", f"{other}most")
+    return 100 * shared >= LINK * (F.col("n") + F.col(f"{other}n") - shared)
+
+
+def ordered(other: str) -> tuple[Column, Column]:
+    return F.least("id", f"{other}id").alias("a"), F.greatest("id", f"{other}id").alias("b")
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets link."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"_{side}")), side)
-    return pairs.where(do_link("_a", "_b")).select("a", "b")
+    """The pairs (a, b) whose sets link: first by their points, then exactly."""
+    for column, test in (("point", may_link), ("shingles", do_link)):
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"_{side}")), side)
+        pairs = pairs.where(test("_a", "_b")).select("a", "b")
+    return pairs
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,23 +199,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = texts.join(wanted.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("text")
     sets = stored(sets.mapInPandas(points_and_sets, "id long, point binary, shingles binary"), "sets")
 
-    # the text that others were copied from shares its rare shingles with most of them
-    central = keys.groupBy("id").agg(F.sum("holders").alias("central"))
+    # the text that others were copied from shares its rare shingles with most of them;
+    # rare shingles that a set shares with none limit what it can share with any
+    rare = F.col("n") - F.ceil(F.lit(LINK) * F.col("n") / 100) + 1
+    sums = keys.groupBy("id", "n").agg(F.sum("holders").alias("central"), F.count("*").alias("found"))
+    sums = sums.select("id", "central", (F.col("n") - rare + F.col("found")).alias("most"))
+    keys = stored(keys.join(sums, "id"), "keys")
     in_order = by_key.orderBy(F.desc("central"), "id")
-    mates = F.array(*(f(F.struct("id", "n")).over(in_order) for f in (F.lag, F.first)))
-    near = keys.join(central, "id").select("id", "n", mates.alias("mates")).withColumn("other", F.explode("mates"))
-    alike = 100 * F.least("n", "other.n") >= LINK * F.greatest("n", "other.n")
-    near = near.where(alike & (F.col("id") != F.col("other.id")))
-    near = near.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
-    links = stored(linked_pairs(near, sets), "links")
+    mates = F.array(*(f(F.struct("id", "n", "most")).over(in_order) for f in (F.lag, F.first)))
+    near = keys.select("id", "n", "most", mates.alias("mates")).withColumn("other", F.explode("mates"))
+    near = near.where(room_for_link("other.") & (F.col("id") != F.col("other.id")))
+    links = stored(linked_pairs(near.select(*ordered("other.")).distinct(), sets), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "id")
-    keys = keys.select("key", "id", "n").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    several = keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    keys = stored(keys.join(several, "key", "left_semi").select("key", "id", "n", "group"), "keys")
-    members = tiled(keys, ["key"], TILE).join(sets.select("id", "point"), "id")
-    apart = per_piece(members, ["key"], possible_links, "a long, b long").distinct()
-    more = linked_pairs(apart, sets)
+    keys = keys.join(groups, "id", "left").select("key", "id", "n", "most", F.coalesce("component", "id").alias("group"))
+    several = keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("largest")).where("least < largest")
+    keys = stored(keys.join(several, "key", "left_semi"), "keys")
+    other = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "most", "group")))
+    apart = keys.join(other, "key").where((F.col("group") < F.col("other_group")) & room_for_link("other_"))
+    more = linked_pairs(apart.select(*ordered("other_")).distinct(), sets)
     groups = connected_components(links.union(stored(more, "links"))).withColumnRenamed("node", "id")
 
     rows = sizes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
