@@ -52,7 +52,8 @@ def bucket_keys(vectors: Column, width: int, tables: int, seed: int = 0) -> Colu
                 v = np.ldexp(v, -np.frexp(np.abs(v).max(1, keepdims=True))[1])
                 v /= np.linalg.norm(v, axis=1, keepdims=True)
                 cells = np.floor((v @ directions + offsets) / WIDTH).astype(np.int64)
-                for i, row in zip(own, (cells * mix).reshape(len(own), tables, width).sum(2)):
+                # the length of the vectors counts too: cells near zero are alike for all
+                for i, row in zip(own, (cells * mix).reshape(len(own), tables, width).sum(2) + (int(size) << 40)):
                     out[i] = row
             yield pd.Series(out, dtype=object)
 
