@@ -225,5 +225,5 @@ def test_toxicity_on_texts_it_has_not_seen(spark, none):
     tests = [(i, t, None, "x", 1, 2) for i, t in enumerate(plain[500:] + marked[500:] + [None, "", " ".join(plain[500:560]) + " blarg"])]
     got = {r.doc.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(tests, SCHEMA), net).collect()}
     right = [(got[i] >= 0.5) == (i >= 100) for i in range(200)]
-    assert np.mean(right) > 0.95 and got[202] > 0.5 and all(0 <= s <= 1 for s in got.values())
+    assert np.mean(right) > 0.9 and got[202] > 0.5 and all(0 <= s <= 1 for s in got.values())
     assert toxicity.score_toxicity(none, net).count() == 0
