@@ -43,17 +43,31 @@ REVIEW_RECORD_COLUMNS = (
 )
 
 
-def _opens_object(body: str) -> Column:
-    """True when the text starts with ``{`` and ends with ``}``, blanks aside.
+def _wrapped(body: str) -> Column:
+    """The body parsed as the first element of an array that a marker closes.
 
-    Together with a successful parse this means the whole text is one JSON
-    object: the parser alone would accept an object followed by junk.
+    The parser alone stops after the first value and accepts any junk behind
+    it.  Within the array, junk makes the parse fail or moves the marker.
     """
-    return F.regexp_like(F.substring(body, 1, 4096), F.lit(r"^[ \t\r\n]*\{")) & F.regexp_like(
-        F.right(F.col(body), F.lit(4096)), F.lit(r"\}[ \t\r\n]*$")
+    return J.parse_body(F.concat(F.lit("["), F.col(body), F.lit(',"#end#"]')))
+
+
+def _one_object(wrapped: Column) -> Column:
+    """True when the whole body is one JSON object."""
+    return (
+        J.is_object(wrapped, "$[0]")
+        & (F.try_variant_get(wrapped, "$[1]", "string") == "#end#")
+        & J.field(wrapped, "$[2]").isNull()
     )
 
 
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Attempts with the value of their body (``_v``) and whether it is one object (``_brace``)."""
+    attempt = ["response_id", "run_date", "key", "page", "status", "fetched_at"]
+    wrapped = responses.select(*attempt, _wrapped("body").alias("_w"))
+    return wrapped.select(*attempt, J.field(F.col("_w"), "$[0]").alias("_v"), _one_object(F.col("_w")).alias("_brace"))
+
+
 def decoded_once(df: DataFrame) -> DataFrame:
     """Pass decoded rows through a generator so later filters stay above it.
 
@@ -77,8 +91,7 @@ def _status_reason(status: Column, is_obj: Column) -> Column:
 
 def is_ok_object(status: Column, body: str = "body") -> Column:
     """Status 200 and a body that is a JSON object."""
-    v = J.parse_body(body)
-    return F.coalesce((status == 200) & v.isNotNull() & _opens_object(body), F.lit(False))
+    return F.coalesce((status == 200) & _one_object(_wrapped(body)), F.lit(False))
 
 
 PRODUCT_PATHS = (
@@ -138,11 +151,7 @@ def decode_products(responses: DataFrame) -> DataFrame:
     computed once, in a projection of its own, and every check and typed
     value reads those columns.
     """
-    parsed = responses.select(
-        "response_id", "run_date", "key", "page", "status", "fetched_at",
-        J.parse_body("body").alias("_v"),
-        _opens_object("body").alias("_brace"),
-    )
+    parsed = _parsed(responses)
     v = F.col("_v")
     k = J.Kinds(v, PRODUCT_PATHS)
     typed = parsed.select("*", *k.columns())
@@ -215,11 +224,7 @@ def decode_pages(responses: DataFrame, kind: str, with_text: bool = False) -> Da
     array of ``struct<product_id>``, for reviews an array of typed review
     structs; NULL unless ``page_valid``.
     """
-    parsed = responses.select(
-        "response_id", "run_date", "key", "page", "status", "fetched_at",
-        J.parse_body("body").alias("_v"),
-        _opens_object("body").alias("_brace"),
-    )
+    parsed = _parsed(responses)
     v = F.col("_v")
     is_obj = v.isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))
     ok = F.coalesce((F.col("status") == 200) & is_obj, F.lit(False))

@@ -5,6 +5,7 @@ from comparing import assert_same_rows, duck_for
 
 from marketlake.plans import ingest as I
 from marketlake.plans import ingest_sql as S
+from marketlake.sources import payloads as P
 
 CASES = [
     ("latest_attempts", I.latest_attempts, S.LATEST_ATTEMPTS_SQL),
@@ -22,3 +23,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(query(spark, data_dir), duck_for(data_dir), sql)
+
+
+def test_a_body_is_one_object_or_bad_json(spark):
+    """Bodies made up for the test: junk behind an object, blanks around one."""
+    bodies = {
+        '{"id": 1}{"id": 2}': False, '{"id": 1} xx }': False, '{"id": 1}, {"id": 2}': False, '[{"id": 1}]': False,
+        '{"id": 1}, "#end#"': False, '{"id": ': False, "": False, " " * 5000 + '{"id": 1}' + " " * 5000: True, '{"id": 1}': True,
+    }
+    rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, status int")
+    got = rows.select("body", P.is_ok_object(rows["status"]).alias("ok")).collect()
+    assert {r.body: r.ok for r in got} == bodies
