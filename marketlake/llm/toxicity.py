@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from sys import intern
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +20,7 @@ WINDOW, STRIDE, STATE = 64, 48, 8
 #: Numbers per word and per character group, slots for the latter, most words known by themselves.
 WORD_SIZE, CHARS_SIZE, CHAR_SLOTS, MOST_WORDS = 8, 8, 1 << 15, 50_000
 #: Labelled documents to learn from, at most.
-SAMPLE = 6_000
+SAMPLE = 4_000
 #: Distinct words a process remembers, and windows scored at a time.
 REMEMBERED, AT_ONCE = 200_000, 1_024
 
@@ -163,7 +164,8 @@ def windows(words: list[str]) -> list[list[str]]:
 def train(texts: list[str], labels: list[int], steps: int = 350, batch: int = 96, rate: float = 0.02, seed: int = 1) -> Network:
     """A network fitted to labelled texts, and the scale that turns its logits into probabilities."""
     random, y = np.random.default_rng(seed), np.asarray(labels, np.float32)
-    split = [windows(tokens(t)) for t in texts]
+    # one string per distinct word keeps the sample small in memory
+    split = [windows([intern(w) for w in tokens(t)]) for t in texts]
     # words of one text alone can't tell anything about others
     held = Counter(w for x in split for w in {w for v in x for w in v})
     net = Network([w for w, n in held.most_common(MOST_WORDS) if n > 2], seed)
@@ -182,7 +184,9 @@ def train(texts: list[str], labels: list[int], steps: int = 350, batch: int = 96
             first[k] += 0.1 * (v - first[k])
             second[k] += 0.01 * (v * v - second[k])
             net.p[k] -= now * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
-    logits, a, b = Scorer(net).worst(texts), 1.0, 0.0
+    del split, first, second
+    scorer, a, b = Scorer(net), 1.0, 0.0
+    logits = np.concatenate([scorer.worst(texts[i : i + 100]) for i in range(0, len(texts), 100)])
     for _ in range(50):
         p = sigmoid(a * logits + b)
         w, e = p * (1 - p) + 1e-4, p - y
