@@ -161,14 +161,15 @@ def windows(words: list[str]) -> list[list[str]]:
     return [words[i : i + WINDOW] for i in range(0, max(1, len(words) - (WINDOW - STRIDE)), STRIDE)] if words else [[""]]
 
 
-def train(texts: list[str], labels: list[int], steps: int = 350, batch: int = 96, rate: float = 0.02, seed: int = 1) -> Network:
+def train(texts: list[str], labels: list[int], steps: int = 350, batch: int = 96, rate: float = 0.01, decay: float = 2.0, seed: int = 1) -> Network:
     """A network fitted to labelled texts, and the scale that turns its logits into probabilities."""
     random, y = np.random.default_rng(seed), np.asarray(labels, np.float32)
     # one string per distinct word keeps the sample small in memory
     split = [windows([intern(w) for w in tokens(t)]) for t in texts]
     # words of one text alone can't tell anything about others
     held = Counter(w for x in split for w in {w for v in x for w in v})
-    net = Network([w for w, n in held.most_common(MOST_WORDS) if n > 2], seed)
+    common = sorted((w for w, n in held.items() if n > 2), key=lambda w: (-held[w], w))
+    net = Network(common[:MOST_WORDS], seed)
     if not 0 < y.sum() < len(y):
         net.scale = (0.0, -5.0 if not y.sum() else 5.0)
         return net
@@ -183,6 +184,9 @@ def train(texts: list[str], labels: list[int], steps: int = 350, batch: int = 96
         for k, v in g.items():
             first[k] += 0.1 * (v - first[k])
             second[k] += 0.01 * (v * v - second[k])
+            if k in ("word", "chars"):
+                # what few texts support fades, so single documents aren't learned by heart
+                net.p[k] *= 1 - now * decay
             net.p[k] -= now * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
     del split, first, second
     scorer, a, b = Scorer(net), 1.0, 0.0
