@@ -9,7 +9,7 @@ run date once, at the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.latest import latest_per_key
@@ -70,9 +70,6 @@ def page_summary(decoded: DataFrame) -> DataFrame:
     response_id (struct of response_id, fetched_at, items; NULL when no
     attempt is valid) and ``last_page``: the integer paging.last_page of
     the latest usable attempt of a page 1 (NULL otherwise).
-
-    Every later use (chosen pages, page counts, product-runs) reads this one
-    frame, so Spark reuses its shuffle and each body is parsed once.
     """
     order = F.struct(*ORDER_ATTEMPT)
     usable = (F.col("page") == 1) & F.col("last_page").isNotNull()
@@ -85,10 +82,9 @@ def page_summary(decoded: DataFrame) -> DataFrame:
     )
 
 
-def chosen_pages(decoded: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def chosen_pages(summary: DataFrame) -> DataFrame:
     """Per (run_date, key, page): the valid page attempt with the latest
     fetched_at, then largest response_id, with its items."""
-    summary = page_summary(decoded) if summary is None else summary
     return summary.where(F.col("chosen").isNotNull()).select(
         "run_date", "key", "page",
         F.col("chosen.response_id").alias("response_id"),
@@ -97,10 +93,9 @@ def chosen_pages(decoded: DataFrame, summary: DataFrame | None = None) -> DataFr
     )
 
 
-def page_counts(decoded: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def page_counts(summary: DataFrame) -> DataFrame:
     """Per (run_date, key): ``last_page`` from the latest usable page 1
     (status 200, JSON object, integer paging.last_page)."""
-    summary = page_summary(decoded) if summary is None else summary
     return summary.where((F.col("page") == 1) & F.col("last_page").isNotNull()).select(
         "run_date", "key", "last_page"
     )
@@ -109,7 +104,7 @@ def page_counts(decoded: DataFrame, summary: DataFrame | None = None) -> DataFra
 def plan_pages_from(listing: DataFrame, review: DataFrame) -> DataFrame:
     frames = []
     for source, raw in (("listing", listing), ("review", review)):
-        counts = page_counts(P.decode_pages(raw, source)).where(F.col("last_page") >= 1)
+        counts = page_counts(page_summary(P.decode_pages(raw, source))).where(F.col("last_page") >= 1)
         frames.append(
             counts.select(
                 F.lit(source).alias("source"),
@@ -132,7 +127,7 @@ def plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_product_ids_from(listing: DataFrame) -> DataFrame:
-    pages = chosen_pages(P.decode_pages(listing, "listing"))
+    pages = chosen_pages(page_summary(P.decode_pages(listing, "listing")))
     return pages.select(
         "run_date",
         F.col("key").alias("category_id"),
@@ -185,7 +180,7 @@ def _records_from_pages(pages: DataFrame, with_text: bool) -> DataFrame:
 
 
 def review_records_from(review: DataFrame, with_text: bool = False) -> DataFrame:
-    pages = chosen_pages(P.decode_pages(review, "review", with_text=with_text))
+    pages = chosen_pages(page_summary(P.decode_pages(review, "review", with_text=with_text)))
     return _records_from_pages(pages, with_text)
 
 
@@ -194,37 +189,35 @@ def review_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_records_from(landed(spark, data_dir, "review")).select(*P.REVIEW_RECORD_COLUMNS)
 
 
-def review_run_status(review: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-    """Per product-run (run_date, key) with any review page row: whether all
-    planned pages arrived valid.
+def page_runs(summary: DataFrame) -> DataFrame:
+    """``page_summary`` with the state of each page's product-run beside it.
 
-    Columns: run_date, key, last_page, valid_pages, complete.  A run whose
-    page 1 gives no integer last_page is incomplete; last_page 0 or below is
-    complete with nothing to read.
+    Adds ``run_last_page``, ``valid_pages`` (planned pages that arrived valid)
+    and ``complete``.  A run whose page 1 gives no integer last_page is
+    incomplete; last_page 0 or below is complete with nothing to read.  The
+    windows share one shuffle, so every body is parsed once.
     """
-    summary = page_summary(P.decode_pages(review, "review")) if summary is None else summary
-    runs = summary.select("run_date", "key").distinct()
-    counts = page_counts(None, summary)
-    valid_pages = summary.where(F.col("chosen").isNotNull()).select("run_date", "key", "page")
-    planned_ok = (
-        valid_pages.join(counts, ["run_date", "key"])
-        .where((F.col("page") >= 1) & (F.col("page") <= F.col("last_page")))
-        .groupBy("run_date", "key")
-        .agg(F.count(F.lit(1)).alias("valid_pages"))
-    )
-    status = runs.join(counts, ["run_date", "key"], "left").join(planned_ok, ["run_date", "key"], "left")
-    valid_n = F.coalesce(F.col("valid_pages"), F.lit(0))
-    complete = F.col("last_page").isNotNull() & (
-        (F.col("last_page") <= 0) | (valid_n == F.col("last_page"))
+    run = Window.partitionBy("run_date", "key")
+    last, n = F.col("run_last_page"), F.col("valid_pages")
+    arrived = F.col("chosen").isNotNull() & F.col("page").between(F.lit(1), last)
+    keyed = F.col("run_date").isNotNull() & F.col("key").isNotNull()
+    return (
+        summary.withColumn("run_last_page", F.max("last_page").over(run))
+        .withColumn("valid_pages", F.count(F.when(arrived, 1)).over(run))
+        .withColumn("complete", keyed & last.isNotNull() & ((last <= 0) | (n == last)))
     )
-    return status.select("run_date", "key", "last_page", valid_n.alias("valid_pages"), complete.alias("complete"))
+
+
+def review_run_status(review: DataFrame) -> DataFrame:
+    """Per product-run with any review page row: run_date, key, last_page, valid_pages, complete."""
+    return page_runs(page_summary(P.decode_pages(review, "review"))).select(
+        "run_date", "key", F.col("run_last_page").alias("last_page"), "valid_pages", "complete"
+    ).distinct()
 
 
 def complete_reviews_from(review: DataFrame, with_text: bool = False) -> DataFrame:
-    summary = page_summary(P.decode_pages(review, "review", with_text=with_text))
-    status = review_run_status(review, summary).where("complete").select("run_date", "key")
-    records = _records_from_pages(chosen_pages(None, summary), with_text)
-    return records.join(status, ["run_date", "key"], "left_semi")
+    runs = page_runs(page_summary(P.decode_pages(review, "review", with_text=with_text)))
+    return _records_from_pages(chosen_pages(runs.where("complete")), with_text)
 
 
 def complete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
