@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import date_key, epoch_to_utc_date, key_to_date, month_start
+from marketlake.functions.dates import epoch_to_utc_date, key_to_date, month_start
 from marketlake.plans import ingest as I
 from marketlake.plans import model as M
 
@@ -149,30 +149,19 @@ def late_reviews(spark: SparkSession, data_dir: str, min_lag_days: int = 2) -> D
 
 def review_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with the product's price on the latest observed day at or before it."""
-    reviews = _reviews(spark, data_dir)
-    prices = M.fact_daily_prices(spark, data_dir).select("product_id", "date_id", "price")
-    # Each price row holds from its date to the day before the product's next
-    # price row; the last one holds up to the latest review date.  Expanding
-    # these intervals to days gives an exact equi-join key (product, day), so
-    # no task gathers all reviews or all prices of one product.
-    hi = reviews.agg(F.max("date_id")).first()[0]
+    reviews = _reviews(spark, data_dir).select("review_id", "product_id", "date_id")
+    # The window carries prices over a product's distinct days, not its reviews,
+    # so a product with a large share of all reviews stays small there.
+    asked = reviews.where("product_id IS NOT NULL AND date_id IS NOT NULL").select("product_id", "date_id").distinct()
+    observed = M.fact_daily_prices(spark, data_dir).select(
+        "product_id", "date_id", F.struct("price", F.col("date_id").alias("price_date_id")).alias("_seen")
+    )
+    days = asked.withColumn("_asked", F.lit(True)).unionByName(observed, allowMissingColumns=True)
     w = Window.partitionBy("product_id").orderBy("date_id")
-    start = key_to_date("date_id")
-    nxt = F.lead("date_id").over(w)
-    spans = prices.select(
-        "product_id", "date_id", "price", start.alias("_from"),
-        F.when(nxt.isNotNull(), F.date_sub(key_to_date(nxt), 1))
-        .otherwise(F.greatest(start, key_to_date(F.lit(hi if hi is not None else 0)))).alias("_to"),
+    latest = days.withColumn("_seen", F.last("_seen", ignorenulls=True).over(w)).where("_asked")
+    return reviews.join(latest, ["product_id", "date_id"], "left").select(
+        "review_id", "product_id", "date_id", "_seen.price", "_seen.price_date_id"
     )
-    days = spans.select(
-        "product_id",
-        F.col("date_id").alias("price_date_id"),
-        "price",
-        F.explode(F.sequence("_from", "_to")).alias("_day"),
-    ).select("product_id", "price_date_id", "price", date_key("_day").alias("date_id"))
-    return reviews.select("review_id", "product_id", "date_id").join(
-        days, ["product_id", "date_id"], "left"
-    ).select("review_id", "product_id", "date_id", "price", "price_date_id")
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
