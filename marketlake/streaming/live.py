@@ -75,13 +75,12 @@ LIVE_TABLES = {
 
 
 def landed_stream(spark: SparkSession, folder: str, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed attempts of one source from the Parquet files in ``folder``
-    named ``<table>.parquet`` or ``<table>-*.parquet``."""
-    table = SOURCES[source]
-    reader = spark.readStream.schema(RESPONSE_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream of landed attempts of one source from the Parquet tables in ``folder``
+    named ``<table>.parquet`` or ``<table>-*.parquet``, single files or folders of part files."""
+    reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{SOURCES[source]}*.parquet")
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):
