@@ -5,8 +5,8 @@
   at ``lgConfigK = 14`` (relative standard error about 0.8%);
 * price quantiles: Greenwald-Khanna summaries (``percentile_approx``) with
   rank error at most ``n / accuracy``;
-* most reviewed products: merged Misra-Gries summaries
-  (:mod:`marketlake.operators.heavy_hitters`).
+* most reviewed products: a frequent-items sketch (``approx_top_k``) whose
+  estimates are off by at most about 0.0004 of all rows.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators.heavy_hitters import frequent_items
 from marketlake.plans import ingest as I
 from marketlake.plans import model as M
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10000
-HEAVY_HITTER_COUNTERS = 1000
+TRACKED_ITEMS = 10000
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +45,23 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """k values of ``column`` with the largest estimated counts: ``column``, est_count.
+
+    A sketch keeps no item when all are about equally rare; the rest of the k
+    rows are then other values, smallest first, at an estimate of 0.
+    """
+    items = df.select(column).where(F.col(column).isNotNull())
+    sketch = items.agg(F.expr(f"approx_top_k({column}, {int(k)}, {TRACKED_ITEMS})").alias("top"))
+    # At most k rows each: the size of the answer, not of the data.
+    top = [(r["item"], float(r["count"])) for r in sketch.select(F.inline("top")).collect()]
+    if len(top) < k:
+        others = items.where(~F.col(column).isin([v for v, _ in top])) if top else items
+        top += [(r[0], 0.0) for r in others.distinct().orderBy(column).limit(k - len(top)).collect()]
+    kind = items.schema[column].dataType.simpleString()
+    return df.sparkSession.createDataFrame(top, f"{column} {kind}, est_count double")
+
+
 def approx_top_reviewed(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most reviewed products by review occurrences, from one bounded-memory pass."""
-    occurrences = I.review_records_from(I.landed(spark, data_dir, "review")).select("product_id")
-    counts = frequent_items(occurrences, "product_id", HEAVY_HITTER_COUNTERS)
-    top = counts.orderBy(F.desc("count"), F.asc("product_id")).limit(k)
-    return top.select("product_id", F.col("count").cast("double").alias("est_count"))
+    return top_items(I.review_records_from(I.landed(spark, data_dir, "review")), "product_id", k)

@@ -4,8 +4,8 @@ import math
 
 import pytest
 from comparing import assert_same_rows, duck_for
+from pyspark.sql import functions as F
 
-from marketlake.operators.heavy_hitters import frequent_items
 from marketlake.plans import approx as A
 from marketlake.plans import graph as G
 from marketlake.plans import graph_sql as S
@@ -88,12 +88,18 @@ def test_top_reviewed_within_bounds(spark, sf_dir):
             assert p in got
 
 
-def test_misra_gries_bound_with_few_counters(spark):
-    # Skewed made-up stream: item 1 is a third of all rows.
-    rows = [(1,)] * 3000 + [(i % 50 + 2,) for i in range(6000)]
-    df = spark.createDataFrame(rows, "x BIGINT").repartition(4)
-    est = {r.x: r["count"] for r in frequent_items(df, "x", k=20).collect()}
-    exact = {1: 3000, **{i: 120 for i in range(2, 52)}}
-    for item, c in est.items():
-        assert exact[item] - len(rows) / 21 <= c <= exact[item]
-    assert est[1] >= 3000 - len(rows) / 21
+def test_top_items_on_a_skewed_stream(spark):
+    # Made-up stream: item 1 is a third of all rows.
+    df = spark.createDataFrame([(1,)] * 3000 + [(i % 50 + 2,) for i in range(6000)], "x BIGINT").repartition(4)
+    est = {r.x: r.est_count for r in A.top_items(df, "x", 20).collect()}
+    assert len(est) == 20 and est[1] == 3000
+
+
+def test_top_items_where_all_are_equally_frequent(spark):
+    df = spark.range(50000).select((F.col("id") % 25000).alias("x"))
+    est = {r.x: r.est_count for r in A.top_items(df, "x", 20).collect()}
+    assert len(est) == 20 and all(abs(e - 2) <= 0.001 * 50000 for e in est.values())
+
+
+def test_top_items_of_nothing(spark):
+    assert A.top_items(spark.createDataFrame([(None,)], "x BIGINT"), "x", 20).collect() == []
