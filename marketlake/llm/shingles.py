@@ -107,9 +107,12 @@ def rare_first(common: np.ndarray):
 
 
 def points_and_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sets with their points, one byte per group: 255 and more is 255."""
+    """The partition's different sets with their points, one byte per group: 255 and more is 255."""
+    seen: set[int] = set()
     for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"]]
+        sets = {set_id(s): s for s in map(shingle_set, batch["text"].drop_duplicates())}
+        sets = [s for i, s in sets.items() if i not in seen]
+        seen.update(map(set_id, sets))
         counts = (np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets)
         points = [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]
         yield pd.DataFrame({"id": [set_id(s) for s in sets], "point": points, "shingles": [s.tobytes() for s in sets]})
@@ -148,8 +151,16 @@ def ordered(other: str) -> tuple[Column, Column]:
     return F.least("id", f"{other}id").alias("a"), F.greatest("id", f"{other}id").alias("b")
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets link: first by their points, then exactly."""
+def linked_pairs(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets link: first by their points, then exactly.
+
+    Only sets that stand in a pair are built, each from one text that has it.
+    """
+    pairs = stored(pairs.distinct(), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    rows = stored(sizes.join(ends, "id", "left_semi").groupBy("id").agg(F.min("row").alias("row")).select("row"), "rows")
+    sets = texts.join(rows, "row", "left_semi").select("text").mapInPandas(points_and_sets, "id long, point binary, shingles binary")
+    sets = stored(sets.dropDuplicates(["id"]), "sets")
     for column, test in (("point", may_link), ("shingles", do_link)):
         for side in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"_{side}")), side)
@@ -195,10 +206,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = keys.select("key", "id", "n", F.min("id").over(by_key).alias("least"), F.max("id").over(by_key).alias("most"), F.count("*").over(by_key).alias("holders"))
     keys = stored(keys.where("least < most").select("key", "id", "n", "holders"), "keys")
 
-    wanted = sizes.join(keys.select("id").distinct(), "id").groupBy("id").agg(F.min("row").alias("row"))
-    sets = texts.join(wanted.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("text")
-    sets = stored(sets.mapInPandas(points_and_sets, "id long, point binary, shingles binary"), "sets")
-
     # the text that others were copied from shares its rare shingles with most of them;
     # rare shingles that a set shares with none limit what it can share with any
     rare = F.col("n") - F.ceil(F.lit(LINK) * F.col("n") / 100) + 1
@@ -209,7 +216,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mates = F.array(*(f(F.struct("id", "n", "most")).over(in_order) for f in (F.lag, F.first)))
     near = keys.select("id", "n", "most", mates.alias("mates")).withColumn("other", F.explode("mates"))
     near = near.where(room_for_link("other.") & (F.col("id") != F.col("other.id")))
-    links = stored(linked_pairs(near.select(*ordered("other.")).distinct(), sets), "links")
+    links = stored(linked_pairs(near.select(*ordered("other.")), sizes, texts), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "id")
     keys = keys.join(groups, "id", "left").select("key", "id", "n", "most", F.coalesce("component", "id").alias("group"))
@@ -217,7 +224,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = stored(keys.join(several, "key", "left_semi"), "keys")
     other = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "most", "group")))
     apart = keys.join(other, "key").where((F.col("group") < F.col("other_group")) & room_for_link("other_"))
-    more = linked_pairs(apart.select(*ordered("other_")).distinct(), sets)
+    more = linked_pairs(apart.select(*ordered("other_")), sizes, texts)
     groups = connected_components(links.union(stored(more, "links"))).withColumnRenamed("node", "id")
 
     rows = sizes.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
@@ -230,8 +237,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of every group, the smallest doc_id stays."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row").alias("_row"))
-    return docs.join(kept, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left_semi")
+    copies = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row").alias("_row"))
+    return docs.join(stored(copies, "copies"), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
