@@ -108,6 +108,17 @@ class Kinds:
     def integer(self, path: str) -> Column:
         return self.kind(path).isin(*INTEGER_KINDS)
 
+    def present(self, path: str) -> Column:
+        """True when the key is there, also with a JSON null."""
+        return self.kind(path).isNotNull()
+
+    def whole(self, path: str) -> Column:
+        """True for a number without a fraction: 3 and 3.0, not 3.5."""
+        return self.integer(path) | F.coalesce(self.double(path) % 1 == 0, F.lit(False))
+
+    def whole_value(self, path: str) -> Column:
+        return F.coalesce(self.long(path), F.when(self.whole(path), self.double(path).cast("bigint")))
+
     def number(self, path: str) -> Column:
         k = self.kind(path)
         return k.isin(*INTEGER_KINDS) | k.isin(*FRACTION_KINDS) | k.startswith("DECIMAL")

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import calendar_rows, date_key
+from marketlake.plans import crawl
 from marketlake.plans import ingest as I
 from marketlake.plans import model as M
-from marketlake.session import fresh_dir
+from marketlake.session import fresh_dir, stored
 from marketlake.sinks.tables import WAREHOUSE_TABLES, TableSpec, Warehouse
 
 # Bookkeeping tables kept beside the six warehouse tables.
@@ -85,25 +86,34 @@ class DayLoad:
     gains dates), so loading consecutive dates together ends in exactly the
     state of loading them one after another, with one table rewrite instead
     of one per date.
+
+    ``sources`` names the landed tables that may change the warehouse; rejects
+    are recorded for all of them.  With ``product_ids`` (a table whose first
+    column holds ids) only these products' details and reviews count.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_dates):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, run_dates,
+        sources=("product", "review"), product_ids: DataFrame | None = None,
+    ):
         self.spark = spark
         if not isinstance(run_dates, (list, tuple, set)):
             run_dates = [run_dates]
         self.run_dates = sorted({_as_date(d) for d in run_dates})
         self.listing = self._landed(data_dir, "listing")
-        self.product = self._landed(data_dir, "product")
-        self.review = self._landed(data_dir, "review")
+        self.product = self._landed(data_dir, "product", product_ids)
+        self.review = self._landed(data_dir, "review", product_ids)
         # Each body is decoded once per load and reused by several tables.
-        self.valid = I.valid_products(self.product).persist()
-        self.complete = I.complete_reviews_from(self.review).persist()
+        self.valid = I.valid_products(self.product.where(F.lit("product" in sources))).persist()
+        self.complete = I.complete_reviews_from(self.review.where(F.lit("review" in sources))).persist()
         self.prices = M.fact_daily_prices_from(self.valid)
         self.reviews = M.fact_reviews_from(self.complete)
 
-    def _landed(self, data_dir, source):
-        df = I.landed(self.spark, data_dir, source)
-        return df.where(F.col("run_date").isin(*self.run_dates))
+    def _landed(self, data_dir, source, product_ids=None):
+        df = I.landed(self.spark, data_dir, source).where(F.col("run_date").isin(*self.run_dates))
+        if product_ids is None:
+            return df
+        return df.join(product_ids.toDF("key", *product_ids.columns[1:]), "key", "left_semi")
 
     def release(self) -> None:
         self.valid.unpersist()
@@ -113,7 +123,7 @@ class DayLoad:
         """(table, action) pairs in load order."""
         return [
             (REJECTS.name, lambda: wh.replace_partitions(
-                REJECTS.name, _day_rejects(self.listing, self.product, self.review))),
+                REJECTS.name, _day_rejects(self.listing, self.product, self.review), self.run_dates)),
             ("dim_date", lambda: wh.insert_if_absent("dim_date", M.dim_date_from(self.prices, self.reviews))),
             # One row per key by construction, so the key check is skipped.
             ("dim_products", lambda: wh.upsert("dim_products", M.dim_products_from(self.valid), checked=True)),
@@ -152,10 +162,13 @@ class DayLoad:
                 raise LoadStopped(f"stopped after {done} table writes")
 
 
-def load_day(spark: SparkSession, data_dir: str, warehouse_root: str, run_date, stop_after: int | None = None) -> Warehouse:
+def load_day(
+    spark: SparkSession, data_dir: str, warehouse_root: str, run_date,
+    stop_after: int | None = None, product_ids: DataFrame | None = None,
+) -> Warehouse:
     """Load one run date (or a list of consecutive run dates) into the warehouse at ``warehouse_root``."""
     wh = open_warehouse(spark, warehouse_root)
-    day = DayLoad(spark, data_dir, run_date)
+    day = DayLoad(spark, data_dir, run_date, product_ids=product_ids)
     try:
         day.run(wh, stop_after=stop_after)
     finally:
@@ -195,14 +208,47 @@ def daily_load(spark: SparkSession, data_dir: str, warehouse_root: str | None =
     return table_counts(wh)
 
 
+def chosen_products_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    run_date="2024-01-01",
+    product_ids: DataFrame | None = None,
+    sample_size: int = 10,
+    seed: str = "42",
+) -> DataFrame:
+    """Load one run date for chosen products only; returns what each of them brought.
+
+    The products come from ``product_ids`` (first column; nulls and repeats are
+    ignored) or else are ``sample_size`` ids drawn from that day's listing.
+    """
+    run_date = _as_date(run_date)
+    if product_ids is None:
+        product_ids = crawl.sample_ids(spark, data_dir, run_date, seed, sample_size)
+    ids = product_ids.select(F.col(product_ids.columns[0]).cast("bigint").alias("product_id"))
+    ids = stored(ids.where("product_id IS NOT NULL").distinct(), "chosen-products")
+    wh = load_day(spark, data_dir, warehouse_root or fresh_dir(spark, "warehouse"), run_date, product_ids=ids)
+    known = wh.read("dim_products").select("product_id", F.lit(True).alias("_known"))
+    prices = wh.read("fact_daily_prices").where(date_key(F.lit(run_date)) == F.col("date_id"))
+    reviews = wh.read("fact_reviews").groupBy("product_id").agg(F.count(F.lit(1)).alias("_reviews"))
+    rows = ids.join(known, "product_id", "left").join(prices.select("product_id", "price"), "product_id", "left")
+    return rows.join(reviews, "product_id", "left").select(
+        "product_id",
+        F.coalesce("_known", F.lit(False)).alias("loaded"),
+        "price",
+        F.coalesce("_reviews", F.lit(0)).cast("bigint").alias("reviews"),
+    )
+
+
 def backfill_loads(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, batch_days: int | None = None
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, batch_days: int = 31
 ) -> DataFrame:
     """Load every landed run date, oldest first, resuming at the first date not yet loaded.
 
     Dates are loaded in ascending batches of ``batch_days`` consecutive run
-    dates (all pending dates at once by default); see :class:`DayLoad` for
-    why a batch ends in the same state as loading its dates one by one.
+    dates, each logged once it is stored, so a stopped backfill goes on after
+    the last full batch; see :class:`DayLoad` for why a batch ends in the same
+    state as loading its dates one by one.
     """
     root = warehouse_root or fresh_dir(spark, "warehouse")
     wh = open_warehouse(spark, root)
@@ -212,25 +258,24 @@ def backfill_loads(
     # Resume from the first date not yet loaded and reload every later date,
     # so that later dates are always applied after earlier ones.
     pending = [d for d in dates if missing and d >= missing[0]]
-    step = batch_days or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        load_day(spark, data_dir, root, pending[i:i + step])
+    for i in range(0, len(pending), batch_days):
+        load_day(spark, data_dir, root, pending[i:i + batch_days])
     wh.ensure_all()
     return table_counts(wh)
 
 
 def product_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None, run_date=None) -> DataFrame:
-    """Products part of a daily load; returns the price rows stored for the date."""
+    """Products part of a daily load; returns the price rows written for the date."""
     run_date = _as_date(run_date or latest_product_run_date(spark, data_dir))
     root = warehouse_root or fresh_dir(spark, "warehouse")
     wh = open_warehouse(spark, root)
-    day = DayLoad(spark, data_dir, run_date)
+    day = DayLoad(spark, data_dir, run_date, sources=("product",))
     try:
         day.run(wh, only={REJECTS.name, "dim_date", "dim_products", "dim_sellers", "fact_daily_prices"})
+        written = not day.valid.isEmpty()
     finally:
         day.release()
-    key = run_date.year * 10000 + run_date.month * 100 + run_date.day
-    return wh.read("fact_daily_prices").where(F.col("date_id") == key)
+    return wh.read("fact_daily_prices").where(F.lit(written) & (F.col("date_id") == date_key(F.lit(run_date))))
 
 
 def review_load(spark: SparkSession, data_dir: str, warehouse_root: str | None = None, run_date=None) -> DataFrame:
@@ -240,12 +285,13 @@ def review_load(spark: SparkSession, data_dir: str, warehouse_root: str | None =
     )
     root = warehouse_root or fresh_dir(spark, "warehouse")
     wh = open_warehouse(spark, root)
-    day = DayLoad(spark, data_dir, run_date)
+    day = DayLoad(spark, data_dir, run_date, sources=("review",))
     try:
+        day.reviews = stored(day.reviews, "loaded-reviews")
         day.run(wh, only={REJECTS.name, "dim_date", "dim_customers", "fact_reviews"})
     finally:
         day.release()
-    return M.fact_reviews_from(I.complete_reviews_from(I.landed(spark, data_dir, "review", run_date)))
+    return day.reviews
 
 
 def ensure_calendar_dates(wh: Warehouse, dates: DataFrame, column: str = "date") -> DataFrame:

@@ -190,7 +190,7 @@ def pending_requests(spark: SparkSession, data_dir: str, run_date=None) -> DataF
     valid = valid.unionByName(
         product.where(product_ok).select(F.lit("product").alias("kind"), "key", "page")
     )
-    listed = listing.where("page_valid").select(F.explode("items.product_id").alias("key")).where(
+    listed = listing.where("reason IS NULL").select(F.explode("items.product_id").alias("key")).where(
         F.col("key").isNotNull()
     )
     planned.append(listed.select(F.lit("product").alias("kind"), "key", F.lit(1).alias("page")))

@@ -201,10 +201,18 @@ class Warehouse:
         finally:
             new.unpersist()
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the stored rows of every partition value present in ``rows``."""
+    def replace_partitions(self, name: str, rows: DataFrame, values=()) -> None:
+        """Replace the stored rows of every partition value present in ``rows``.
+
+        Those of ``values`` also go where ``rows`` has none for them.
+        """
         spec = self.tables[name]
         self.ensure(name)
+        for value in values:
+            path = f"{self.table_dir(name)}/{spec.partition}={value}"
+            if self._exists(path):
+                nothing = self.spark.createDataFrame([], spec.schema()).drop(spec.partition)
+                nothing.write.mode("overwrite").parquet(path)
         out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema().fields])
         (
             out.write.mode("overwrite")

@@ -132,8 +132,8 @@ def _product_types_ok(k: J.Kinds) -> Column:
         & obj_of("$.stock_item", opt("$.stock_item.qty", k.integer))
         & (
             k.missing("$.quantity_sold")
-            | k.integer("$.quantity_sold")
-            | (k.obj("$.quantity_sold") & opt("$.quantity_sold.value", k.integer))
+            | k.whole("$.quantity_sold")
+            | (k.obj("$.quantity_sold") & k.present("$.quantity_sold.value") & opt("$.quantity_sold.value", k.whole))
         )
     )
 
@@ -187,7 +187,7 @@ def decode_products(responses: DataFrame) -> DataFrame:
         ).alias("categories"),
         seller.alias("current_seller"),
         k.long("$.stock_item.qty").alias("stock_qty"),
-        F.coalesce(k.long("$.quantity_sold"), k.long("$.quantity_sold.value")).alias("quantity_sold"),
+        F.coalesce(k.whole_value("$.quantity_sold"), k.whole_value("$.quantity_sold.value")).alias("quantity_sold"),
     ))
 
 
