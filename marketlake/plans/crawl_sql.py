@@ -141,7 +141,7 @@ planned AS (
   UNION SELECT 'product', pid, 1 FROM (
     SELECT {_int('$.id', 'e')} AS pid FROM (
       SELECT unnest(json_extract(jb, '$.data')::JSON[]) AS e FROM listing_decoded
-      WHERE run_date = {_D} AND page_valid)) WHERE pid IS NOT NULL
+      WHERE run_date = {_D} AND reason IS NULL)) WHERE pid IS NOT NULL
 )
 SELECT kind, key, page FROM (SELECT * FROM requested UNION SELECT * FROM planned)
 EXCEPT SELECT kind, key, page FROM valid
