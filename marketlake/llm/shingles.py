@@ -142,8 +142,13 @@ def do_link(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def room_for_link(other: str) -> Column:
-    """Whether two sets could link by their sizes ``n`` and the ``most`` that each can share."""
-    shared = F.least("most", f"{other}most")
+    """Whether two sets could link by their sizes ``n`` and the ``most`` that each can share.
+
+    ``most`` holds for the set whose rare shingles end first in the common
+    order: the other set has all that they share of these among its own rare
+    ones.  The larger ``most`` therefore holds for every pair.
+    """
+    shared = F.least("n", f"{other}n", F.greatest("most", f"{other}most"))
     return 100 * shared >= LINK * (F.col("n") + F.col(f"{other}n") - shared)
 
 
@@ -204,10 +209,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keys = texts.select("text").mapInPandas(rare_first(common), "key long, id long, n long")
     by_key = Window.partitionBy("key")
     keys = keys.select("key", "id", "n", F.min("id").over(by_key).alias("least"), F.max("id").over(by_key).alias("most"), F.count("*").over(by_key).alias("holders"))
-    keys = stored(keys.where("least < most").select("key", "id", "n", "holders"), "keys")
+    # a set that several partitions hold counts once
+    keys = stored(keys.where("least < most").select("key", "id", "n", "holders").dropDuplicates(["key", "id"]), "keys")
 
     # the text that others were copied from shares its rare shingles with most of them;
-    # rare shingles that a set shares with none limit what it can share with any
+    # rare shingles that a set shares with none limit what it can share with others
     rare = F.col("n") - F.ceil(F.lit(LINK) * F.col("n") / 100) + 1
     sums = keys.groupBy("id", "n").agg(F.sum("holders").alias("central"), F.count("*").alias("found"))
     sums = sums.select("id", "central", (F.col("n") - rare + F.col("found")).alias("most"))

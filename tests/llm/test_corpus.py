@@ -202,6 +202,16 @@ def test_near_duplicates_match_brute_force(docs, texts, none):
     assert shingles.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_find_texts_with_words_added_at_one_end(spark):
+    """85 shingles, all of them among the 100 of the longer text."""
+    rows = []
+    for i in range(20):
+        words = story(i, 104).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[15:] if i % 2 else words[:89]))]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingles.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: (85 if k % 2 else 100, k - k % 2) for k in range(40)}
+
+
 def test_fingerprints(docs, texts, none):
     count = lambda t: Counter(re.findall(WORD, t))
     near = lambda a, b: sum((count(a) & count(b)).values()) / max(1, sum((count(a) | count(b)).values()))
