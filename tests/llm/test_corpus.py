@@ -185,6 +185,27 @@ def test_licenses(spark, docs, none):
     assert licenses.license_scan(docs).count() == docs.count() and licenses.license_scan(none).count() == 0
 
 
+def test_whole_licenses_however_their_lines_are_broken(spark):
+    known = {p.stem: p.read_text() for p in licenses.TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} < set(known)
+    rows = []
+    for name, text in known.items():
+        paragraphs = "\n\n".join(" ".join(p.split()) for p in text.split("\n\n"))
+        rows += [(name, t) for t in (text, " ".join(text.split()), paragraphs)]
+    rows += [(k, f"Copyright (c) 2020 Some One {' '.join(known[k].split())}") for k in ("MIT", "BSD-3-Clause", "ISC", "Zlib")]
+    rows += [("Apache-2.0", known["Apache-2.0"].split("APPENDIX")[0]), (None, "Copyright 2020 is a year"), (None, "Copyright law is old")]
+    got = licenses.license_scan(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert len(got) == len(rows) and [(r.doc.name, r.doc.text[:60]) for r in got if r.license != r.doc.name] == []
+    assert len({r.digest for r in got if not r.license}) == 2
+
+
+def test_license_notices_of_source_files(spark):
+    apache = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+    gpl = " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or"
+    got = licenses.license_scan(spark.createDataFrame([(apache,), (gpl,), (apache + gpl,)], "text string")).collect()
+    assert {r.doc.text: r.notices for r in got} == {apache: ["Apache-2.0"], gpl: ["GPL-2.0"], apache + gpl: ["Apache-2.0", "GPL-2.0"]}
+
+
 def test_near_duplicates_match_brute_force(docs, texts, none):
     sets = []
     for t in texts:
