@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table
+from marketlake.llm.common import read_table, word_count
 from marketlake.llm.lines import dedup_lines
-from marketlake.llm.mixing import mixed_documents
+from marketlake.llm.mixing import mixed_documents, prose_likeness
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.shingles import distinct_documents
 from marketlake.llm.toxicity import score_toxicity, toxicity_network
@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sources in their target shares: documents repeat or go."""
-    return mixed_documents(docs)
+    """Sources in their target shares: documents repeat or go, prose the likeliest to stay."""
+    return mixed_documents(docs, quality=prose_likeness(F.length("text"), word_count(F.col("text"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import e
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +46,19 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column | None = None, se
     A source is taken whole as often as its target allows.  The rest of the
     budget goes to documents in the order of exponential keys -ln(u) /
     quality, which draws without replacement and favours high ``quality``
-    (held to 0.5 to 1; null is 1).  u depends on doc_id, size and seed, so
+    (any numbers above 0; null and NaN are 1, and 0 or less comes last).  u depends on doc_id, size and seed, so
     reruns agree.  A null source is a source of its own; empty texts have
     size 0 and take no budget; repeated rows count as often as they occur.
     ``docs`` is read twice.
     """
-    weight = F.coalesce(F.greatest(F.lit(0.5), F.least(F.lit(1.0), F.lit(1.0) if quality is None else quality)), F.lit(1.0))
+    weight = F.lit(1.0) if quality is None else F.nanvl(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1.0))
+    # only what division and logarithm cannot take is held back
+    weight = F.greatest(F.lit(1e-300), F.least(F.lit(1e300), weight))
     rows = docs.select(F.struct("*").alias("doc"), "source", size.cast("long").alias("size"), weight.alias("_quality"))
     rows = rows.withColumn("key", -F.log(uniform(F.col("doc.doc_id"), F.col("size"), seed=seed)) / F.col("_quality"))
-    # exp(-key / 2) spreads the keys evenly enough for every quality held above
+    # whatever the qualities, a step of e / n in log(key) holds about one row in n at most
     n = bucket_count(docs.count())
-    rows = rows.withColumn("bucket", F.floor(n * (1 - F.exp(-F.col("key") / 2))).cast("int"))
+    rows = rows.withColumn("bucket", F.floor(F.log("key") * (n / e)).cast("long"))
     pieces = stored(rows.groupBy("source", "bucket").agg(F.sum("size").alias("amount")), "mix")
     goals = source_targets(pieces.groupBy("source").agg(F.sum("amount").alias("source_size")), **targets)
     goals = stored(goals.withColumnRenamed("source", "_name"), "goals")

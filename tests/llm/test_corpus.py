@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketlake.llm import embeddings, fingerprints, licenses, lines, mixing, packing, sharding, shingles, tokens, toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -75,6 +76,26 @@ def test_mix_meets_its_targets(docs, texts, none):
     assert mixing.mixed_documents(none).count() == 0
 
 
+def test_mix_favours_quality_on_any_scale(spark):
+    """Half of the words are taken twice; of qualities 1 to 5 that is 24.5 and 75.5 % of the texts."""
+    rows = spark.createDataFrame([(i, "s", 10, 1 + i % 2 * 4) for i in range(4000)], "doc_id long, source string, size int, quality int")
+    for scale in (1, 0.001):
+        taken = Counter()
+        for r in mixing.mix_sources(rows, rows["size"], rows["quality"] * scale).collect():
+            taken[r.doc.quality] += r.part / 20_000
+        assert taken == pytest.approx({1: 0.245, 5: 0.755}, abs=0.04)
+    odd = spark.createDataFrame([(i, "s", 10, q) for i, q in enumerate([0.0, -1.0, None, float("nan"), float("inf"), 1.0])], "doc_id long, source string, size int, quality double")
+    got = {r.doc.doc_id: r.part for r in mixing.mix_sources(odd, odd["size"], odd["quality"]).collect()}
+    assert sum(got.values()) == 30 and got[0] == got[1] == 0 and got[4] == 10
+
+
+def test_pipeline_mix_favours_prose(spark):
+    texts = ["x " * 20, "words " * 20]
+    docs = spark.createDataFrame([(i, texts[i % 2], "s") for i in range(4000)], "doc_id long, text string, source string")
+    taken = Counter(r.text[0] for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert taken["w"] > 1.2 * taken["x"]
+
+
 def test_targets_share_out_what_is_capped(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
