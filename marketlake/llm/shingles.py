@@ -177,8 +177,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents whose shingle sets overlap by 80 % or more.
 
     One row per row of ``docs``: doc_id, ``row`` (a hash of doc_id and text),
-    ``n_shingles`` and ``component_id``, the smallest doc_id that links lead
-    to.  No link is lost, however common its shingles.  Null and blank texts
+    ``n_shingles``, ``component_id``, the smallest doc_id that links lead to,
+    and ``group``, which also tells groups without any doc_id apart.  No link is lost, however common its shingles.  Null and blank texts
     link with nothing.
 
     A document is a point: its shingles, hashed into 128 groups, give the
@@ -237,16 +237,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     least = rows.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     rows = rows.join(least, "group", "left")
     return rows.select(
-        "doc_id", "row", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "row", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
+        "group",
     )
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of every group, the smallest doc_id stays."""
-    copies = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row").alias("_row"))
-    return docs.join(stored(copies, "copies"), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left_anti")
+    """The rows of ``docs`` without near duplicates: of every group, one row with the smallest doc_id stays.
+
+    Null and blank texts all stay.
+    """
+    members = near_duplicates(docs).where("n_shingles > 0").groupBy("group", "doc_id", "row").agg(F.count("*").alias("times"))
+    members = stored(members, "members")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"))
+    marked = members.join(first, "group").select(F.col("row").alias("_row"), (F.col("row") == F.col("first.row")).alias("_stays"), "times")
+    marked = stored(marked.where("NOT _stays OR times > 1"), "copies")
+    same = F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row")
+    repeated = docs.join(marked.where("_stays").select("_row"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked.select("_row"), same, "left_anti").unionByName(repeated)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of shingles and its group of near duplicates."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).drop("row")
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("row", "group")

@@ -254,6 +254,13 @@ def test_near_duplicates_find_texts_with_words_added_at_one_end(spark):
     assert got == {k: (85 if k % 2 else 100, k - k % 2) for k in range(40)}
 
 
+def test_one_row_of_every_group_stays(spark):
+    """Also of repeated rows and of texts without ids; blank texts are no group."""
+    rows = [(1, story(1)), (1, story(1)), (2, story(1)), (None, story(2)), (None, story(2)), (None, story(3)), (None, story(3) + " more"), (4, ""), (4, "")]
+    got = shingles.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, (r.text or "")[:20]) for r in got) == {(1, story(1)[:20]): 1, (None, story(2)[:20]): 1, (None, story(3)[:20]): 1, (4, ""): 2}
+
+
 def test_fingerprints(docs, texts, none):
     count = lambda t: Counter(re.findall(WORD, t))
     near = lambda a, b: sum((count(a) & count(b)).values()) / max(1, sum((count(a) | count(b)).values()))
