@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Timestamps count microseconds in 64 bits, so they end this many seconds from the epoch.
+TIMESTAMP_SECONDS = 9_200_000_000_000
 
 # Output layout of the calendar dimension.
 CALENDAR_COLUMNS = (
@@ -26,7 +28,7 @@ def _c(c: Column | str) -> Column:
 def date_key(d: Column | str) -> Column:
     """Date key yyyymmdd as BIGINT, e.g. 2024-03-01 -> 20240301."""
     d = _c(d)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
+    return F.year(d).cast("bigint") * 10000 + F.month(d) * 100 + F.dayofmonth(d)
 
 
 def key_to_date(k: Column | str) -> Column:
@@ -38,14 +40,18 @@ def key_to_date(k: Column | str) -> Column:
 
 
 def epoch_to_utc_timestamp(e: Column | str) -> Column:
-    """Epoch seconds as a TIMESTAMP_NTZ of UTC wall time (1500000000 -> 2017-07-14 02:40:00)."""
-    return F.timestamp_add("SECOND", _c(e), F.expr(EPOCH_NTZ))
+    """Epoch seconds as a TIMESTAMP_NTZ of UTC wall time (1500000000 -> 2017-07-14 02:40:00).
+
+    Null beyond the range of timestamps, as for seconds sent as microseconds.
+    """
+    e = _c(e)
+    return F.timestamp_add("SECOND", F.when(F.abs(e) < TIMESTAMP_SECONDS, e), F.expr(EPOCH_NTZ))
 
 
 def epoch_to_utc_date(e: Column | str) -> Column:
-    """UTC calendar day of epoch seconds (1709251199 -> 2024-02-29)."""
+    """UTC calendar day of epoch seconds (1709251199 -> 2024-02-29); null beyond the range of timestamps."""
     e = _c(e)
-    return F.date_from_unix_date(F.floor(e / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.when(F.abs(e) < TIMESTAMP_SECONDS, e) / 86400).cast("int"))
 
 
 def month_start(d: Column | str) -> Column:
@@ -79,8 +85,3 @@ def calendar_from_keys(keys: DataFrame) -> DataFrame:
         F.quarter("date").alias("quarter"),
         (F.weekday("date") >= 5).alias("is_weekend"),
     )
-
-
-def calendar_for_dates(dates: DataFrame, col: str = "date") -> DataFrame:
-    """Calendar rows of the distinct non-null DATE values in ``col``."""
-    return calendar_rows(dates.select(date_key(col).alias("date_id")))

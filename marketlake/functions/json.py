@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Variant type names that hold an integer value.
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# Whole numbers from here on, up or down, do not fit into BIGINT.
+BIGINT_END = float(1 << 63)
 # Variant type names that hold a non-integer number.
 FRACTION_KINDS = ("DOUBLE", "FLOAT")
 
@@ -113,11 +115,12 @@ class Kinds:
         return self.kind(path).isNotNull()
 
     def whole(self, path: str) -> Column:
-        """True for a number without a fraction: 3 and 3.0, not 3.5."""
-        return self.integer(path) | F.coalesce(self.double(path) % 1 == 0, F.lit(False))
+        """True for a number without a fraction that fits into BIGINT: 3 and 3.0, not 3.5 or 1e30."""
+        number = self.double(path)
+        return self.integer(path) | F.coalesce((number % 1 == 0) & (F.abs(number) < BIGINT_END), F.lit(False))
 
     def whole_value(self, path: str) -> Column:
-        return F.coalesce(self.long(path), F.when(self.whole(path), self.double(path).cast("bigint")))
+        return F.coalesce(self.long(path), F.when(self.whole(path), self.double(path).try_cast("bigint")))
 
     def number(self, path: str) -> Column:
         k = self.kind(path)

@@ -71,12 +71,6 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, key: str | Sequence[str
     return target.unionByName(new)
 
 
-def replace_by(target: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Stored rows whose ``column`` value does not occur in ``rows``, plus all of ``rows``."""
-    touched = rows.select(column).distinct()
-    return target.join(touched, column, "left_anti").unionByName(conform(rows, target))
-
-
 def append(target: DataFrame, rows: DataFrame) -> DataFrame:
     """All stored rows plus all incoming rows, with no key check."""
     return target.unionByName(conform(rows, target))

@@ -33,10 +33,7 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of prices per category and day."""
-    valid = M._valid_products(spark, data_dir)
-    prices = M.fact_daily_prices_from(valid).where(F.col("price").isNotNull())
-    cats = M.dim_products_from(valid).select("product_id", "category_id")
-    rows = prices.join(cats, "product_id", "left")
+    rows = M.prices_with_category(spark, data_dir).where(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
     out = rows.groupBy("category_id", "date_id").agg(F.count(F.lit(1)).alias("products"), q.alias("_q"))
     return out.select(

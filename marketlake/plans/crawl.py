@@ -97,7 +97,7 @@ def missing_calendar_rows(new_keys: DataFrame, stored: DataFrame) -> DataFrame:
 
 def calendar_missing_dates(spark: SparkSession, data_dir: str, stored_before: int = 20240201) -> DataFrame:
     """Fact dates a stored calendar (here: the dates before ``stored_before``) does not hold."""
-    valid = M._valid_products(spark, data_dir)
+    valid = M._valid_products(spark, data_dir, fields=M.PRICE_FIELDS)
     complete = I.complete_reviews_from(I.landed(spark, data_dir, "review"))
     prices = M.fact_daily_prices_from(valid)
     reviews = M.fact_reviews_from(complete)
@@ -168,7 +168,7 @@ def pending_requests(spark: SparkSession, data_dir: str, run_date=None) -> DataF
     run_date = run_date or latest_run_date(spark, data_dir)
     listing = P.decode_pages(I.landed(spark, data_dir, "listing", run_date), "listing")
     review = P.decode_pages(I.landed(spark, data_dir, "review", run_date), "review")
-    product = P.decode_products(I.landed(spark, data_dir, "product", run_date))
+    product = P.decode_products(I.landed(spark, data_dir, "product", run_date), ["id"])
     requested = None
     valid = None
     planned = []

@@ -9,6 +9,8 @@ run date once, at the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,9 +151,9 @@ def listing_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # Products
 
 
-def valid_products(product: DataFrame) -> DataFrame:
-    """Decoded product responses that pass every check (not deduplicated)."""
-    return P.decode_products(product).where(F.col("reason").isNull())
+def valid_products(product: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """Decoded product responses that pass every check (not deduplicated), with all values or only ``fields``."""
+    return P.decode_products(product, fields).where(F.col("reason").isNull())
 
 
 def product_details_from(product: DataFrame) -> DataFrame:
@@ -243,7 +245,7 @@ def ingest_rejects_from(listing: DataFrame, product: DataFrame, review: DataFram
     cols = ["source", "response_id", "run_date", "key", "page", "status", "reason"]
     frames = [
         P.decode_pages(listing, "listing").select(F.lit("listing").alias("source"), "*"),
-        P.decode_products(product).select(F.lit("product").alias("source"), "*"),
+        P.decode_products(product, ["id"]).select(F.lit("product").alias("source"), "*"),
         P.decode_pages(review, "review").select(F.lit("review").alias("source"), "*"),
     ]
     out = None

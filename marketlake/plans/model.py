@@ -34,6 +34,8 @@ FACT_REVIEWS_COLUMNS = (
 )
 
 PRODUCT_ORDER = ("run_date", "fetched_at", "response_id")
+# Product fields that the price fact is made of.
+PRICE_FIELDS = ("id", "price", "list_price", "original_price", "stock_qty", "quantity_sold", "current_seller")
 
 
 def product_rows(valid_products: DataFrame) -> DataFrame:
@@ -120,8 +122,8 @@ def dim_date_from(prices: DataFrame, reviews: DataFrame) -> DataFrame:
 # Named queries over a data folder.
 
 
-def _valid_products(spark, data_dir, run_date=None):
-    return I.valid_products(I.landed(spark, data_dir, "product", run_date))
+def _valid_products(spark, data_dir, run_date=None, fields=None):
+    return I.valid_products(I.landed(spark, data_dir, "product", run_date), fields)
 
 
 def _complete(spark, data_dir, run_date=None):
@@ -135,7 +137,7 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller dimension: each current seller's latest link, logo, name and store."""
-    return dim_sellers_from(_valid_products(spark, data_dir))
+    return dim_sellers_from(_valid_products(spark, data_dir, fields=["current_seller"]))
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +147,16 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price snapshot per product and run date."""
-    return fact_daily_prices_from(_valid_products(spark, data_dir))
+    return fact_daily_prices_from(_valid_products(spark, data_dir, fields=PRICE_FIELDS))
+
+
+def prices_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily price snapshot with each product's latest ``category_id``."""
+    valid = _valid_products(spark, data_dir, fields=(*PRICE_FIELDS, "categories"))
+    category = latest_per_key(
+        valid.withColumnRenamed("id", "product_id"), ["product_id"], PRODUCT_ORDER, [F.col("categories.id").alias("category_id")]
+    )
+    return fact_daily_prices_from(valid).join(category, "product_id", "left")
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

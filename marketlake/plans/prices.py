@@ -96,11 +96,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and day: products observed and the spread of their prices."""
-    valid = M._valid_products(spark, data_dir)
-    prices = M.fact_daily_prices_from(valid)
-    cats = M.dim_products_from(valid).select("product_id", "category_id")
-    rows = prices.join(cats, "product_id", "left")
-    return rows.groupBy("category_id", "date_id").agg(
+    return M.prices_with_category(spark, data_dir).groupBy("category_id", "date_id").agg(
         F.count("product_id").alias("products"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
@@ -155,7 +151,7 @@ def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change between consecutive responses of a product, within and across days."""
-    rows = I.valid_products(I.landed(spark, data_dir, "product")).select(
+    rows = I.valid_products(I.landed(spark, data_dir, "product"), ["id", "price"]).select(
         F.col("id").alias("product_id"), "fetched_at", "response_id", "price"
     ).dropDuplicates(["response_id"])
     rows = with_previous_bucketed(
@@ -175,11 +171,6 @@ def intraday_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Listings
 
 
-def _listed(spark, data_dir):
-    ids = I.listing_product_ids(spark, data_dir)
-    return ids.where(F.col("product_id").isNotNull()).select("run_date", "product_id").distinct()
-
-
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that entered or left the listings since the previous run date."""
     listing = I.landed(spark, data_dir, "listing")

@@ -183,11 +183,11 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact references with no row in their dimension."""
-    valid = M._valid_products(spark, data_dir)
+    valid = M._valid_products(spark, data_dir, fields=M.PRICE_FIELDS)
     complete = I.complete_reviews_from(I.landed(spark, data_dir, "review"))
     prices = M.fact_daily_prices_from(valid)
     reviews = M.fact_reviews_from(complete)
-    products = M.dim_products_from(valid).select(F.col("product_id").alias("_k"))
+    products = valid.select(F.col("id").alias("_k")).distinct()
     sellers = M.dim_sellers_from(valid).select(F.col("seller_id").alias("_k"))
     customers = M.dim_customers_from(complete).select(F.col("customer_id").alias("_k"))
     dates = M.dim_date_from(prices, reviews).select(F.col("date_id").alias("_k"))

@@ -7,8 +7,8 @@ usable, or the first problem found, in this order:
 * ``http_status``    - a status other than 200;
 * ``bad_json``       - the body is not a JSON object (HTML, truncated, empty);
 * ``error_document`` - a listing or review body without a ``data`` array,
-  or a page 1 without an integer ``paging.last_page``; a product body
-  with a missing or null ``id``;
+  or a page 1 without an integer ``paging.last_page`` of at most
+  :data:`MOST_PAGES`; a product body with a missing or null ``id``;
 * ``bad_type``       - a declared product field holds a value of the wrong
   JSON type (a price sent as text, a fractional id, ...).
 
@@ -18,6 +18,8 @@ typed columns, so the raw text never travels through a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ PRODUCT_FIELDS = (
     "brand", "categories", "current_seller", "stock_item", "quantity_sold",
 )
 
+# Pages that one listing or review sequence may have; a larger count is an error of the sender.
+MOST_PAGES = 1_000_000
+
 PRODUCT_DETAIL_COLUMNS = (
     "response_id", "run_date", "fetched_at", "id", "name", "price", "list_price",
     "original_price", "description", "brand", "categories", "current_seller",
@@ -47,16 +52,17 @@ def _wrapped(body: str) -> Column:
     """The body parsed as the first element of an array that a marker closes.
 
     The parser alone stops after the first value and accepts any junk behind
-    it.  Within the array, junk makes the parse fail or moves the marker.
+    it.  Within the array, junk makes the parse fail or moves the marker,
+    and no body can hold its own marker, which is its digest.
     """
-    return J.parse_body(F.concat(F.lit("["), F.col(body), F.lit(',"#end#"]')))
+    return J.parse_body(F.concat(F.lit("["), F.col(body), F.lit(',"'), F.md5(body), F.lit('"]')))
 
 
-def _one_object(wrapped: Column) -> Column:
+def _one_object(wrapped: Column, body: str) -> Column:
     """True when the whole body is one JSON object."""
     return (
         J.is_object(wrapped, "$[0]")
-        & (F.try_variant_get(wrapped, "$[1]", "string") == "#end#")
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.md5(body))
         & J.field(wrapped, "$[2]").isNull()
     )
 
@@ -64,8 +70,8 @@ def _one_object(wrapped: Column) -> Column:
 def _parsed(responses: DataFrame) -> DataFrame:
     """Attempts with the value of their body (``_v``) and whether it is one object (``_brace``)."""
     attempt = ["response_id", "run_date", "key", "page", "status", "fetched_at"]
-    wrapped = responses.select(*attempt, _wrapped("body").alias("_w"))
-    return wrapped.select(*attempt, J.field(F.col("_w"), "$[0]").alias("_v"), _one_object(F.col("_w")).alias("_brace"))
+    wrapped = responses.select(*attempt, "body", _wrapped("body").alias("_w"))
+    return wrapped.select(*attempt, J.field(F.col("_w"), "$[0]").alias("_v"), _one_object(F.col("_w"), "body").alias("_brace"))
 
 
 def decoded_once(df: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def _status_reason(status: Column, is_obj: Column) -> Column:
 
 def is_ok_object(status: Column, body: str = "body") -> Column:
     """Status 200 and a body that is a JSON object."""
-    return F.coalesce((status == 200) & _one_object(_wrapped(body)), F.lit(False))
+    return F.coalesce((status == 200) & _one_object(_wrapped(body), body), F.lit(False))
 
 
 PRODUCT_PATHS = (
@@ -138,9 +144,13 @@ def _product_types_ok(k: J.Kinds) -> Column:
     )
 
 
-def decode_products(responses: DataFrame) -> DataFrame:
+def decode_products(responses: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Product responses with ``reason`` and the declared typed fields.
 
+    ``fields`` names those that the caller reads; the types of all others are
+    checked, since they decide whether a response is valid, but their values
+    are never taken out of the body.
+
     Input: landed product attempts.  Output keeps ``response_id, run_date,
     key, page, status, fetched_at`` and adds ``reason`` (NULL when valid) and
     ``id, name, price, list_price, original_price, description, brand,
@@ -171,23 +181,26 @@ def decode_products(responses: DataFrame) -> DataFrame:
             k.long("$.current_seller.store_id").alias("store_id"),
         ),
     )
+    values = {
+        "id": k.long("$.id"),
+        "name": k.string("$.name"),
+        "price": k.double("$.price"),
+        "list_price": k.double("$.list_price"),
+        "original_price": k.double("$.original_price"),
+        "description": k.string("$.description"),
+        "brand": F.when(k.obj("$.brand"), F.struct(k.string("$.brand.name").alias("name"))),
+        "categories": F.when(
+            k.obj("$.categories"),
+            F.struct(k.long("$.categories.id").alias("id"), k.string("$.categories.name").alias("name")),
+        ),
+        "current_seller": seller,
+        "stock_qty": k.long("$.stock_item.qty"),
+        "quantity_sold": F.coalesce(k.whole_value("$.quantity_sold"), k.whole_value("$.quantity_sold.value")),
+    }
     return decoded_once(typed.select(
         "response_id", "run_date", "key", "page", "status", "fetched_at",
         reason.alias("reason"),
-        k.long("$.id").alias("id"),
-        k.string("$.name").alias("name"),
-        k.double("$.price").alias("price"),
-        k.double("$.list_price").alias("list_price"),
-        k.double("$.original_price").alias("original_price"),
-        k.string("$.description").alias("description"),
-        F.when(k.obj("$.brand"), F.struct(k.string("$.brand.name").alias("name"))).alias("brand"),
-        F.when(
-            k.obj("$.categories"),
-            F.struct(k.long("$.categories.id").alias("id"), k.string("$.categories.name").alias("name")),
-        ).alias("categories"),
-        seller.alias("current_seller"),
-        k.long("$.stock_item.qty").alias("stock_qty"),
-        F.coalesce(k.whole_value("$.quantity_sold"), k.whole_value("$.quantity_sold.value")).alias("quantity_sold"),
+        *[values[name].alias(name) for name in (values if fields is None else fields)],
     ))
 
 
@@ -230,6 +243,7 @@ def decode_pages(responses: DataFrame, kind: str, with_text: bool = False) -> Da
     ok = F.coalesce((F.col("status") == 200) & is_obj, F.lit(False))
     has_data = J.is_array(v, "$.data")
     last_page = J.get_long(v, "$.paging.last_page")
+    last_page = F.when(last_page <= MOST_PAGES, last_page)
     reason = (
         _status_reason(F.col("status"), is_obj)
         .when(~has_data, F.lit("error_document"))

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from marketlake.jobs import loads as L
+from marketlake.plans import crawl as C
 from marketlake.plans import ingest as I
 from marketlake.plans import model as M
 from marketlake.plans import reviews as R
@@ -86,3 +87,36 @@ def test_only_chosen_products_load(spark, land, tmp_path):
     got = L.chosen_products_load(spark, folder, root, D1, ids).collect()
     assert sorted(tuple(r) for r in got) == [(7, True, 10.0, 1), (9, False, None, 0)]
     assert [r.product_id for r in L.open_warehouse(spark, root).read("dim_products").collect()] == [7]
+
+
+def test_one_odd_value_stops_nothing(spark, land):
+    """Numbers beyond their type, epochs in other units and a page count in billions, made up for the test."""
+    products = [_product(i, D1, i, 1.0, quantity_sold=q) for i, q in enumerate([1e30, -1e30, 12345678901234567890, {"value": 1e30}, 5])]
+    micros = WRITTEN * 10**6
+    author = {"id": 9, "name": "A", "created_time": micros}
+    page = {"data": [{"id": 70, "created_at": micros, "created_by": author}, {"id": 71, "created_at": WRITTEN}], "paging": {"last_page": 1}}
+    endless = {"data": [{"id": 5}], "paging": {"last_page": 3_000_000_000}}
+    listing = [_row(20, D1, 1, 1, endless), _row(21, D1, 2, 1, {"data": [], "paging": {"last_page": 2}})]
+    folder = land("odd", products, [_row(10, D1, 7, 1, page)], listing)
+    assert [r.id for r in I.product_details(spark, folder).collect()] == [4]
+    assert {r.response_id: r.reason for r in I.ingest_rejects(spark, folder).collect()} == {**dict.fromkeys(range(4), "bad_type"), 20: "error_document"}
+    assert {r.review_id: r.date_id for r in M.fact_reviews(spark, folder).collect()} == {70: None, 71: 20240430}
+    assert [(r.customer_id, r.created_time) for r in M.dim_customers(spark, folder).collect()] == [(9, None)]
+    assert sorted((r.source, r.key, r.page) for r in I.plan_pages(spark, folder).collect()) == [("listing", 2, 1), ("listing", 2, 2), ("review", 7, 1)]
+    pending = {(r.kind, r.key, r.page) for r in C.pending_requests(spark, folder, D1).collect()}
+    assert pending == {("listing", 1, 1), ("listing", 2, 2)}
+
+
+def test_a_body_with_text_behind_it_is_no_object(spark, land):
+    bodies = ['{"id":7}', '{"id":7} junk', '{"id":7},"#end#"] junk', '{"id":7},"x"]', '[{"id":7}]', '{"id":7}{"id":8}']
+    rows = [(i, D1, i, 1, 200, body, None, dt.datetime.combine(D1, dt.time(8))) for i, body in enumerate(bodies)]
+    folder = land("behind", rows)
+    assert {r.response_id: r.reason for r in I.ingest_rejects(spark, folder).collect()} == dict.fromkeys(range(1, 6), "bad_json")
+
+
+def test_prices_leave_descriptions_in_the_body(spark, small_dir):
+    """Their type is checked, their text is not taken out."""
+    plan = M.fact_daily_prices(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.description, VariantType" in plan and "$.description, StringType" not in plan
+    plan = M.dim_products(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.description, StringType" in plan
