@@ -65,7 +65,7 @@ def _as_date(d) -> dt.date:
     return dt.date.fromisoformat(str(d))
 
 
-def _day_rejects(listing, product, review) -> DataFrame:
+def day_rejects(listing, product, review) -> DataFrame:
     responses = I.ingest_rejects_from(listing, product, review).select(
         "source", "response_id", "key", "page", "status", "reason", "run_date"
     )
@@ -123,7 +123,7 @@ class DayLoad:
         """(table, action) pairs in load order."""
         return [
             (REJECTS.name, lambda: wh.replace_partitions(
-                REJECTS.name, _day_rejects(self.listing, self.product, self.review), self.run_dates)),
+                REJECTS.name, day_rejects(self.listing, self.product, self.review), self.run_dates)),
             ("dim_date", lambda: wh.insert_if_absent("dim_date", M.dim_date_from(self.prices, self.reviews))),
             # One row per key by construction, so the key check is skipped.
             ("dim_products", lambda: wh.upsert("dim_products", M.dim_products_from(self.valid), checked=True)),
