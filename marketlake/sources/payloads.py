@@ -67,7 +67,7 @@ def _one_object(wrapped: Column, body: str) -> Column:
     )
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
+def parsed_bodies(responses: DataFrame) -> DataFrame:
     """Attempts with the value of their body (``_v``) and whether it is one object (``_brace``)."""
     attempt = ["response_id", "run_date", "key", "page", "status", "fetched_at"]
     wrapped = responses.select(*attempt, "body", _wrapped("body").alias("_w"))
@@ -95,9 +95,14 @@ def _status_reason(status: Column, is_obj: Column) -> Column:
     )
 
 
+def is_object_body(body: str) -> Column:
+    """True when the body is a JSON object and nothing else; false for null."""
+    return F.coalesce(_one_object(_wrapped(body), body), F.lit(False))
+
+
 def is_ok_object(status: Column, body: str = "body") -> Column:
     """Status 200 and a body that is a JSON object."""
-    return F.coalesce((status == 200) & _one_object(_wrapped(body), body), F.lit(False))
+    return F.coalesce(status == 200, F.lit(False)) & is_object_body(body)
 
 
 PRODUCT_PATHS = (
@@ -161,7 +166,7 @@ def decode_products(responses: DataFrame, fields: Sequence[str] | None = None) -
     computed once, in a projection of its own, and every check and typed
     value reads those columns.
     """
-    parsed = _parsed(responses)
+    parsed = parsed_bodies(responses)
     v = F.col("_v")
     k = J.Kinds(v, PRODUCT_PATHS)
     typed = parsed.select("*", *k.columns())
@@ -237,7 +242,7 @@ def decode_pages(responses: DataFrame, kind: str, with_text: bool = False) -> Da
     array of ``struct<product_id>``, for reviews an array of typed review
     structs; NULL unless ``page_valid``.
     """
-    parsed = _parsed(responses)
+    parsed = parsed_bodies(responses)
     v = F.col("_v")
     is_obj = v.isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))
     ok = F.coalesce((F.col("status") == 200) & is_obj, F.lit(False))
