@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import calendar_rows
+from marketlake.functions.dates import calendar_rows, date_key
 from marketlake.plans import ingest as I
 from marketlake.plans import model as M
 from marketlake.session import fresh_dir
@@ -200,6 +200,44 @@ def pending_requests(spark: SparkSession, data_dir: str, run_date=None) -> DataF
     return wanted.distinct().join(valid.distinct(), ["kind", "key", "page"], "left_anti")
 
 
+def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date: what was listed, planned and fetched against what reached the facts.
+
+    A run date is fit for use when ``missing_pages`` and ``unplanned`` are 0
+    and ``priced`` equals ``listed``.
+    """
+    sources = {source: I.landed(spark, data_dir, source) for source in ("listing", "product", "review")}
+    dates = None
+    for responses in sources.values():
+        found = responses.select("run_date").distinct()
+        dates = found if dates is None else dates.union(found)
+    dates = dates.distinct()
+
+    listed = I.listing_product_ids_from(sources["listing"]).where("product_id IS NOT NULL")
+    listed = listed.select(date_key("run_date").alias("date_id"), "product_id", F.lit(True).alias("_listed")).distinct()
+    prices = M.fact_daily_prices(spark, data_dir).select("date_id", "product_id", F.lit(True).alias("_priced"))
+    products = listed.join(prices, ["date_id", "product_id"], "full").groupBy("date_id").agg(
+        F.count("_listed").alias("listed"),
+        F.count_if(F.col("_listed") & F.col("_priced")).alias("priced"),
+        F.count_if(F.col("_listed").isNull()).alias("unlisted"),
+    )
+
+    runs = I.page_run_status(sources["listing"], "listing").withColumn("_review", F.lit(False)).unionByName(
+        I.page_run_status(sources["review"]).withColumn("_review", F.lit(True))
+    )
+    planned = F.greatest(F.coalesce("last_page", F.lit(0)), F.lit(0))
+    pages = runs.groupBy("run_date").agg(
+        F.count_if(F.col("last_page").isNull()).alias("unplanned"),
+        F.sum(planned).alias("planned_pages"),
+        F.sum(planned - F.when(planned > 0, F.col("valid_pages")).otherwise(0)).alias("missing_pages"),
+        F.count_if("_review").alias("review_runs"),
+        F.count_if(F.col("_review") & F.col("complete")).alias("complete_runs"),
+    )
+    counts = ("listed", "priced", "unlisted", "unplanned", "planned_pages", "missing_pages", "review_runs", "complete_runs")
+    rows = dates.withColumn("date_id", date_key("run_date")).join(products, "date_id", "left").join(pages, "run_date", "left")
+    return rows.select("run_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 # --------------------------------------------------------------------------
 # Inferred-schema scan
 

@@ -6,12 +6,14 @@ Spark queries do by default.
 
 from marketlake.plans.ingest_sql import (
     LISTING_DECODED,
+    LISTING_PRODUCT_IDS_SQL,
     OBJECT_BODY,
+    PLAN_PAGES_SQL,
     PRODUCTS_DECODED,
     REVIEW_DECODED,
     _int,
 )
-from marketlake.plans.model_sql import MODEL_CTES, _calendar
+from marketlake.plans.model_sql import FACT_DAILY_PRICES_SQL, MODEL_CTES, _calendar
 
 _ALL = """
 WITH attempts AS (
@@ -155,3 +157,33 @@ SELECT source, date_trunc('hour', fetched_at) AS hour, count(*) AS responses,
 FROM once GROUP BY ALL
 """
 )
+
+RUN_RECONCILIATION_SQL = f"""
+WITH dates AS (SELECT run_date FROM listing_pages UNION SELECT run_date FROM product_pages UNION SELECT run_date FROM review_pages),
+keys AS (SELECT DISTINCT 'listing' AS source, run_date, key FROM listing_pages
+         UNION ALL SELECT DISTINCT 'review', run_date, key FROM review_pages),
+planned AS MATERIALIZED (SELECT * FROM ({PLAN_PAGES_SQL})),
+listed AS MATERIALIZED (SELECT DISTINCT run_date, product_id FROM ({LISTING_PRODUCT_IDS_SQL}) WHERE product_id IS NOT NULL),
+prices AS MATERIALIZED (SELECT product_id, strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS run_date FROM ({FACT_DAILY_PRICES_SQL})),
+bodies AS (SELECT 'listing' AS source, run_date, key, page, status, body FROM listing_pages
+           UNION ALL SELECT 'review', run_date, key, page, status, body FROM review_pages),
+arrived AS (SELECT DISTINCT source, run_date, key, page FROM bodies
+            WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'),
+usable AS (SELECT DISTINCT source, run_date, key FROM bodies
+           WHERE page = 1 AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+             AND json_type(body, '$.paging.last_page') IN ('BIGINT', 'UBIGINT')),
+lacking AS (SELECT * FROM planned ANTI JOIN arrived USING (source, run_date, key, page))
+SELECT run_date,
+  (SELECT count(*) FROM listed x WHERE x.run_date = d.run_date) AS listed,
+  (SELECT count(*) FROM listed x JOIN prices p USING (run_date, product_id) WHERE x.run_date = d.run_date) AS priced,
+  (SELECT count(*) FROM prices p WHERE p.run_date = d.run_date AND NOT EXISTS
+    (SELECT 1 FROM listed x WHERE x.run_date = p.run_date AND x.product_id = p.product_id)) AS unlisted,
+  (SELECT count(*) FROM keys k WHERE k.run_date = d.run_date AND NOT EXISTS
+    (SELECT 1 FROM usable u WHERE u.source = k.source AND u.run_date = k.run_date AND u.key = k.key)) AS unplanned,
+  (SELECT count(*) FROM planned p WHERE p.run_date = d.run_date) AS planned_pages,
+  (SELECT count(*) FROM lacking p WHERE p.run_date = d.run_date) AS missing_pages,
+  (SELECT count(*) FROM keys k WHERE k.run_date = d.run_date AND source = 'review') AS review_runs,
+  (SELECT count(*) FROM usable u WHERE u.run_date = d.run_date AND source = 'review' AND NOT EXISTS
+    (SELECT 1 FROM lacking p WHERE p.source = u.source AND p.run_date = u.run_date AND p.key = u.key)) AS complete_runs
+FROM dates d
+"""

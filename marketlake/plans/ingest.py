@@ -210,9 +210,9 @@ def page_runs(summary: DataFrame) -> DataFrame:
     )
 
 
-def review_run_status(review: DataFrame) -> DataFrame:
-    """Per product-run with any review page row: run_date, key, last_page, valid_pages, complete."""
-    return page_runs(page_summary(P.decode_pages(review, "review"))).select(
+def page_run_status(responses: DataFrame, kind: str = "review") -> DataFrame:
+    """Per sequence of pages with any response: run_date, key, last_page, valid_pages, complete."""
+    return page_runs(page_summary(P.decode_pages(responses, kind))).select(
         "run_date", "key", F.col("run_last_page").alias("last_page"), "valid_pages", "complete"
     ).distinct()
 
@@ -229,7 +229,7 @@ def complete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_review_runs_from(review: DataFrame) -> DataFrame:
     """Product-runs set aside because a planned review page is missing or bad."""
-    status = review_run_status(review).where(~F.col("complete"))
+    status = page_run_status(review).where(~F.col("complete"))
     return status.select(
         F.lit("review").alias("source"), "run_date", "key", "last_page", "valid_pages",
         F.when(F.col("last_page").isNull(), F.lit("no_page_count"))
