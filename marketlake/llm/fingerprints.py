@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
-from math import exp, log
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,43 +15,32 @@ SAMPLES, AT_ONCE = 32, 8
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
-#: Steps of probability in which gamma variables are tabled.
-STEPS = 4096
+#: Bits of a hash that make one uniform number.
+BITS = 21
 
 
-@lru_cache
-def gamma_table() -> list[float]:
-    """The Gamma(2, 1) distribution's value in the middle of every step."""
-
-    def value(p: float) -> float:
-        low, high = 0.0, 40.0
-        while high - low > 1e-12:
-            x = (low + high) / 2
-            low, high = (x, high) if 1 - (1 + x) * exp(-x) < p else (low, x)
-        return low
-
-    return [value((i + 0.5) / STEPS) for i in range(STEPS)]
-
-
-def looked_up(table: list[float], index: Column) -> Column:
-    """An entry of a table that Spark folds into one constant."""
-    return F.get(F.split(F.lit(",".join(map(repr, table))), ",").cast("array<double>"), index.cast("int"))
+def chance(h: Column, place: int) -> Column:
+    """The uniform number in (0, 1) that the hash holds at a place from 0 to 2."""
+    own = F.shiftrightunsigned(h, place * BITS).bitwiseAND(F.lit((1 << BITS) - 1))
+    return (own + F.lit(0.5)) / float(1 << BITS)
 
 
 def sample(term: Column, log_weight: Column, k: Column) -> Column:
     """What a term of this weight bids for the k-th place of a fingerprint.
 
     The term's hash gives r and c, each distributed as Gamma(2, 1), and a
-    uniform b.  t = floor(log(weight) / r + b) rounds the weight to one of
+    uniform b; the product of two uniform numbers has such a logarithm, but
+    for its sign.  t = floor(log(weight) / r + b) rounds the weight to one of
     the term's own steps, and the bid is log(c) - r * (t + 1 - b), here as a
     whole number.  The lowest bid of a text wins.  Two texts have the same
     winner with the probability of their generalised Jaccard similarity: the
     sum of the smaller weights over the sum of the larger ones.
     """
     h = F.xxhash64(term, k)
-    r = looked_up(gamma_table(), h.bitwiseAND(F.lit(STEPS - 1)))
-    log_c = looked_up([log(c) for c in gamma_table()], F.shiftrightunsigned(h, 12).bitwiseAND(F.lit(STEPS - 1)))
-    b = F.shiftrightunsigned(h, 24) / float(1 << 40)
+    g = F.xxhash64(h)
+    r = -F.log(chance(h, 0) * chance(h, 1))
+    log_c = F.log(-F.log(chance(h, 2) * chance(g, 0)))
+    b = F.shiftrightunsigned(g, 24) / float(1 << 40)
     step = F.floor(log_weight / r + b)
     return ((log_c - r * (step + 1 - b) + 256) * float(1 << 43)).cast("long")
 
