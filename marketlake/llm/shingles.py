@@ -84,6 +84,7 @@ def rare_first(common: np.ndarray):
     Linked sets share at least 80 % of the larger one, so they agree on one
     of the first n - ceil(0.8 n) + 1 shingles in any order that is the same
     for all.  Rare ones first keeps passages apart that many texts quote.
+    ``place`` is a shingle's place in that order.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +102,10 @@ def rare_first(common: np.ndarray):
                     sizes.append(len(s))
             if keys:
                 repeats = [len(k) for k in keys]
-                yield pd.DataFrame({"key": np.concatenate(keys), "id": np.repeat(ids, repeats), "n": np.repeat(sizes, repeats)})
+                yield pd.DataFrame({
+                    "key": np.concatenate(keys), "id": np.repeat(ids, repeats), "n": np.repeat(sizes, repeats),
+                    "place": np.concatenate([np.arange(n) for n in repeats]),
+                })
 
     return run
 
@@ -142,13 +146,18 @@ def do_link(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def room_for_link(other: str) -> Column:
-    """Whether two sets could link by their sizes ``n`` and the ``most`` that each can share.
+    """Whether two sets could link if the shingle at hand is the first that they share.
 
-    ``most`` holds for the set whose rare shingles end first in the common
-    order: the other set has all that they share of these among its own rare
-    ones.  The larger ``most`` therefore holds for every pair.
+    What they share then lies at its ``place`` or later in both.  A pair that
+    links passes at its first shared shingle, so it may be dropped at others.
+
+    ``most`` is what a set can share from that place on.  It holds for the set
+    whose rare shingles end first in the common order: the other set has all
+    that they share of these among its own rare ones.  The larger ``most``
+    therefore holds for every pair.
     """
-    shared = F.least("n", f"{other}n", F.greatest("most", f"{other}most"))
+    rest = (F.col("n") - F.col("place"), F.col(f"{other}n") - F.col(f"{other}place"))
+    shared = F.least(*rest, F.greatest("most", f"{other}most"))
     return 100 * shared >= LINK * (F.col("n") + F.col(f"{other}n") - shared)
 
 
@@ -206,29 +215,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = np.round(np.log1p(common) * 10).astype(np.int16)
     sizes = sizes.where("slots IS NULL").drop("slots").withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
-    keys = texts.select("text").mapInPandas(rare_first(common), "key long, id long, n long")
+    keys = texts.select("text").mapInPandas(rare_first(common), "key long, id long, n long, place long")
     by_key = Window.partitionBy("key")
-    keys = keys.select("key", "id", "n", F.min("id").over(by_key).alias("least"), F.max("id").over(by_key).alias("most"), F.count("*").over(by_key).alias("holders"))
+    keys = keys.select("key", "id", "n", "place", F.min("id").over(by_key).alias("least"), F.max("id").over(by_key).alias("most"), F.count("*").over(by_key).alias("holders"))
     # a set that several partitions hold counts once
-    keys = stored(keys.where("least < most").select("key", "id", "n", "holders").dropDuplicates(["key", "id"]), "keys")
+    keys = stored(keys.where("least < most").select("key", "id", "n", "place", "holders").dropDuplicates(["key", "id"]), "keys")
 
     # the text that others were copied from shares its rare shingles with most of them;
     # rare shingles that a set shares with none limit what it can share with others
     rare = F.col("n") - F.ceil(F.lit(LINK) * F.col("n") / 100) + 1
-    sums = keys.groupBy("id", "n").agg(F.sum("holders").alias("central"), F.count("*").alias("found"))
-    sums = sums.select("id", "central", (F.col("n") - rare + F.col("found")).alias("most"))
-    keys = stored(keys.join(sums, "id"), "keys")
+    own = Window.partitionBy("id")
+    from_here = F.count("*").over(own.orderBy(F.desc("place")))
+    keys = keys.select("key", "id", "n", "place", F.sum("holders").over(own).alias("central"), (F.col("n") - rare + from_here).alias("most"))
+    keys = stored(keys, "keys")
     in_order = by_key.orderBy(F.desc("central"), "id")
-    mates = F.array(*(f(F.struct("id", "n", "most")).over(in_order) for f in (F.lag, F.first)))
-    near = keys.select("id", "n", "most", mates.alias("mates")).withColumn("other", F.explode("mates"))
+    mates = F.array(*(f(F.struct("id", "n", "place", "most")).over(in_order) for f in (F.lag, F.first)))
+    near = keys.select("id", "n", "place", "most", mates.alias("mates")).withColumn("other", F.explode("mates"))
     near = near.where(room_for_link("other.") & (F.col("id") != F.col("other.id")))
     links = stored(linked_pairs(near.select(*ordered("other.")), sizes, texts), "links")
 
     groups = connected_components(links).withColumnRenamed("node", "id")
-    keys = keys.join(groups, "id", "left").select("key", "id", "n", "most", F.coalesce("component", "id").alias("group"))
+    keys = keys.join(groups, "id", "left").select("key", "id", "n", "place", "most", F.coalesce("component", "id").alias("group"))
     several = keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("largest")).where("least < largest")
     keys = stored(keys.join(several, "key", "left_semi"), "keys")
-    other = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "most", "group")))
+    other = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "most", "group")))
     apart = keys.join(other, "key").where((F.col("group") < F.col("other_group")) & room_for_link("other_"))
     more = linked_pairs(apart.select(*ordered("other_")), sizes, texts)
     groups = connected_components(links.union(stored(more, "links"))).withColumnRenamed("node", "id")
