@@ -118,3 +118,24 @@ def price_cut_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts.join(weeks, ["product_id", "date_id"], "left").select(
         "product_id", "date_id", "pct_change", "units_before", "units_after", uplift.alias("uplift")
     )
+
+
+def seller_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's estimated weekly units and revenue, and its share of the category's revenue.
+
+    Units sold between two observations are spread evenly over the days
+    between them, at the later price and for the later seller.  Weeks start on
+    Monday; a long gap gives one row per week, not per day.
+    """
+    rows = PR.with_units_sold(M.prices_with_category(spark, data_dir)).where("units IS NOT NULL AND price > 0")
+    first, last = F.date_add(key_to_date("prev_date_id"), 1), key_to_date("date_id")
+    weeks = F.sequence(F.trunc(first, "week"), F.trunc(last, "week"), F.expr("INTERVAL 7 DAYS"))
+    rows = rows.withColumn("week", F.explode(weeks))
+    days = F.datediff(F.least(last, F.date_add("week", 6)), F.greatest(first, F.col("week"))) + 1
+    units = F.col("units") * days / F.col("days_covered")
+    sellers = rows.groupBy("category_id", "week", "seller_id").agg(
+        F.sum(units).alias("units"), F.sum(units * F.col("price")).alias("revenue")
+    )
+    # One row per seller from here on.
+    total = F.sum("revenue").over(Window.partitionBy("category_id", "week"))
+    return sellers.withColumn("share", F.when(total != 0, F.col("revenue") / total))

@@ -68,3 +68,18 @@ FROM (SELECT c.product_id, c.date_id, c.pct_change,
       LEFT JOIN (SELECT * FROM ({DAILY_UNITS_SOLD_SQL}) WHERE units IS NOT NULL) s ON s.product_id = c.product_id
       WHERE c.new_price < c.old_price GROUP BY ALL)
 """
+
+SELLER_MARKET_SHARE_SQL = f"""
+WITH {MODEL_CTES.strip()},
+days AS (
+  SELECT p.category_id, f.seller_id, s.units / s.days_covered AS units, s.units / s.days_covered * f.price AS revenue,
+    unnest(generate_series({_day("s.prev_date_id")} + 1, {_day("s.date_id")}, INTERVAL 1 DAY)) AS day
+  FROM ({DAILY_UNITS_SOLD_SQL}) s JOIN fact_daily_prices f USING (product_id, date_id) LEFT JOIN dim_products p USING (product_id)
+  WHERE s.units IS NOT NULL AND f.price > 0
+),
+sellers AS (
+  SELECT category_id, CAST(date_trunc('week', day) AS DATE) AS week, seller_id, sum(units) AS units, sum(revenue) AS revenue
+  FROM days GROUP BY ALL
+)
+SELECT *, revenue / nullif(sum(revenue) OVER (PARTITION BY category_id, week), 0) AS share FROM sellers
+"""

@@ -153,10 +153,18 @@ def fact_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily price snapshot with each product's latest ``category_id``."""
     valid = _valid_products(spark, data_dir, fields=(*PRICE_FIELDS, "categories"))
-    category = latest_per_key(
-        valid.withColumnRenamed("id", "product_id"), ["product_id"], PRODUCT_ORDER, [F.col("categories.id").alias("category_id")]
-    )
-    return fact_daily_prices_from(valid).join(category, "product_id", "left")
+    return fact_daily_prices_from(valid).join(product_categories_from(valid), "product_id", "left")
+
+
+def product_categories_from(valid_products: DataFrame) -> DataFrame:
+    """Each product's latest ``category_id``."""
+    rows = valid_products.withColumnRenamed("id", "product_id")
+    return latest_per_key(rows, ["product_id"], PRODUCT_ORDER, [F.col("categories.id").alias("category_id")])
+
+
+def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(product_id, category_id) of every product."""
+    return product_categories_from(_valid_products(spark, data_dir, fields=["id", "categories"]))
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

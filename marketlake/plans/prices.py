@@ -67,15 +67,54 @@ def daily_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units sold between consecutive observations, from the cumulative sold counter."""
-    rows = _prices(spark, data_dir).where(F.col("quantity_sold").isNotNull())
+def with_units_sold(prices: DataFrame) -> DataFrame:
+    """Price rows with the ``units`` sold since the product's previous row that has a counter.
+
+    Rows without a counter or without such a previous row are left out; a
+    counter that fell gives null units.
+    """
+    rows = prices.where(F.col("quantity_sold").isNotNull())
     rows = with_previous(rows, ["product_id"], ["date_id"], ["date_id", "quantity_sold"])
     units = F.col("quantity_sold") - F.col("prev_quantity_sold")
-    return rows.where(F.col("prev_date_id").isNotNull()).select(
-        "product_id", "date_id", "prev_date_id",
-        F.when(units >= 0, units).alias("units"),
-        F.datediff(key_to_date("date_id"), key_to_date("prev_date_id")).alias("days_covered"),
+    return rows.where(F.col("prev_date_id").isNotNull()).withColumns({
+        "units": F.when(units >= 0, units),
+        "days_covered": F.datediff(key_to_date("date_id"), key_to_date("prev_date_id")),
+    })
+
+
+def daily_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold between consecutive observations, from the cumulative sold counter."""
+    rows = with_units_sold(_prices(spark, data_dir))
+    return rows.select("product_id", "date_id", "prev_date_id", "units", "days_covered")
+
+
+def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every promotion's advertised discount next to the one against the lowest earlier price.
+
+    A promotion is a run of observed days on which a product costs less than
+    its list price.  ``prior_price`` is its lowest price in the 30 days before
+    the first of them, so ``real_discount`` is 0 or less where the product had
+    been as cheap all along.
+    """
+    rows = _prices(spark, data_dir).where("price > 0").withColumns({
+        "_day": F.unix_date(key_to_date("date_id")),
+        "_reduced": F.coalesce(F.col("price") < F.col("list_price"), F.lit(False)),
+    })
+    month_before = Window.partitionBy("product_id").orderBy("_day").rangeBetween(-30, -1)
+    rows = rows.withColumn("_prior", F.min("price").over(month_before))
+    rows = with_previous(rows, ["product_id"], ["_day"], ["_reduced"])
+    starts = F.col("_reduced") & ~F.coalesce(F.col("prev__reduced"), F.lit(False))
+    rows = islands(rows, ["product_id"], ["_day"], starts, "_promotion")
+    runs = rows.where("_reduced").groupBy("product_id", "_promotion").agg(
+        F.min("date_id").alias("start_date_id"), F.max("date_id").alias("end_date_id"),
+        F.min(F.struct("price", "date_id", "list_price")).alias("_best"),
+        F.min(F.struct("date_id", "_prior"))["_prior"].alias("prior_price"),
+    )
+    price, list_price = F.col("_best.price"), F.col("_best.list_price")
+    return runs.select(
+        "product_id", "start_date_id", "end_date_id", price.alias("price"), list_price.alias("list_price"),
+        (1 - price / list_price).alias("claimed_discount"), "prior_price",
+        (1 - price / F.col("prior_price")).alias("real_discount"),
     )
 
 

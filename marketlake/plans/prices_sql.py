@@ -145,3 +145,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY run_date, category_id ORDER BY p
 GROUP BY run_date, category_id, product_id
 """
 )
+
+DISCOUNT_AUDIT_SQL = f"""
+WITH {MODEL_CTES.strip()},
+priced AS (SELECT *, coalesce(price < list_price, false) AS reduced FROM fact_daily_prices WHERE price > 0),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY date_id)
+    - row_number() OVER (PARTITION BY product_id, reduced ORDER BY date_id) AS run FROM priced
+),
+promotions AS (
+  SELECT product_id, min(date_id) AS start_date_id, max(date_id) AS end_date_id, min(price) AS price,
+    arg_min(list_price, (price, date_id)) AS list_price
+  FROM runs WHERE reduced GROUP BY product_id, run
+)
+SELECT * EXCLUDE (prior_price), 1 - price / list_price AS claimed_discount, prior_price, 1 - price / prior_price AS real_discount
+FROM (SELECT *, (SELECT min(f.price) FROM priced f WHERE f.product_id = p.product_id
+        AND {_d('f.date_id')} BETWEEN {_d('p.start_date_id')} - 30 AND {_d('p.start_date_id')} - 1) AS prior_price FROM promotions p)
+"""

@@ -10,12 +10,16 @@ shuffle.  The as-of price lookup avoids a per-product window over reviews
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlake.functions.dates import epoch_to_utc_date, key_to_date, month_start
+from marketlake.operators.latest import latest_per_key
 from marketlake.plans import ingest as I
 from marketlake.plans import model as M
+from marketlake.session import ship_package
 
 
 def _reviews(spark, data_dir):
@@ -212,3 +216,39 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = missing if out is None else out.unionByName(missing)
     return out
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Texts with letters and their accents as single characters, as Unicode's form C has them."""
+    return text.str.normalize("NFC")
+
+
+def words_and_pairs(text: Column) -> Column:
+    """The distinct words of a text and pairs of successive words, in lower case."""
+    words = F.regexp_extract_all(F.lower(composed(text)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    # one element, so that the words are found once for both uses
+    return F.flatten(F.transform(F.array(words), lambda w: F.array_distinct(F.concat(
+        w, F.transform(F.slice(w, 2, F.size(w)), lambda second, i: F.concat(F.get(w, i), F.lit(" "), second))
+    ))))
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs of each category's bad reviews (1 or 2 stars), and how much likelier they are there.
+
+    ``lift`` compares the share of bad reviews that hold a term with that of
+    all others; one made-up review with and one without the term on each side
+    keep rare terms from looking certain.
+    """
+    ship_package(spark)
+    rows = I.complete_reviews_from(I.landed(spark, data_dir, "review"), with_text=True).where("review_id IS NOT NULL")
+    rows = latest_per_key(rows, ["review_id"], ("run_date", "fetched_at", "page", "position"), ["product_id", "rating", "content"])
+    rows = rows.where("rating BETWEEN 1 AND 5").join(M.product_categories(spark, data_dir), "product_id", "left")
+    rows = rows.select("category_id", (F.col("rating") <= 2).alias("low"), words_and_pairs(F.col("content")).alias("terms"))
+    low, other = F.count_if("low"), F.count_if(~F.col("low"))
+    terms = rows.select("category_id", "low", F.explode("terms").alias("term"))
+    counts = terms.groupBy("category_id", "term").agg(low.alias("low_reviews"), other.alias("other_reviews")).where("low_reviews > 0")
+    totals = rows.where(F.size("terms") > 0).groupBy(F.col("category_id").alias("_category")).agg(low.alias("_low"), other.alias("_other"))
+    found = counts.join(totals, F.col("category_id").eqNullSafe(F.col("_category")))
+    lift = ((F.col("low_reviews") + 1) / (F.col("_low") + 2)) / ((F.col("other_reviews") + 1) / (F.col("_other") + 2))
+    return found.select("category_id", "term", "low_reviews", "other_reviews", lift.alias("lift"))

@@ -12,12 +12,15 @@ from marketlake.plans import crawl, crawl_sql
 from marketlake.plans import market as Q
 from marketlake.plans import market_sql as S
 from marketlake.plans import outlook as O
+from marketlake.plans import prices, prices_sql
 
 CASES = [
     ("category_price_index", Q.category_price_index, S.CATEGORY_PRICE_INDEX_SQL),
     ("seller_price_competition", Q.seller_price_competition, S.SELLER_PRICE_COMPETITION_SQL),
     ("listing_position_price_effect", Q.listing_position_price_effect, S.LISTING_POSITION_PRICE_EFFECT_SQL),
     ("price_cut_uplift", Q.price_cut_uplift, S.PRICE_CUT_UPLIFT_SQL),
+    ("seller_market_share", Q.seller_market_share, S.SELLER_MARKET_SHARE_SQL),
+    ("discount_audit", prices.discount_audit, prices_sql.DISCOUNT_AUDIT_SQL),
     ("run_reconciliation", crawl.run_reconciliation, crawl_sql.RUN_RECONCILIATION_SQL),
 ]
 
@@ -55,3 +58,30 @@ def test_stock_runs_out_as_it_sells(spark, sf_dir, tmp_path):
     assert report["judged"] > 50 and report["error"] <= 0.8 * report["base_rate_error"]
     chances = O.stockout_forecast(spark, write_tables(spark, tmp_path), 20240101, 20240102, 20240103)
     assert chances.columns == ["product_id", "date_id", "probability"] and chances.count() == 0
+
+
+def test_discount_that_is_none(spark, tmp_path):
+    """The list price is raised, not the price cut: 20 % are claimed and none is given."""
+    days = [(D1, 80.0, 80.0), (D2, 80.0, 100.0), (D3, 60.0, 100.0)]
+    rows = [response(i, day, 1, 1, {"id": 1, "price": price, "list_price": full}) for i, (day, price, full) in enumerate(days[:2])]
+    rows += [response(i + 5, day, 2, 1, {"id": 2, "price": price, "list_price": full}) for i, (day, price, full) in enumerate(days[1:])]
+    got = sorted(prices.discount_audit(spark, write_tables(spark, tmp_path, product_pages=rows)).collect())
+    assert [tuple(r) for r in got] == [
+        (1, 20240502, 20240502, 80.0, 100.0, pytest.approx(0.2), 80.0, 0.0),
+        (2, 20240502, 20240503, 60.0, 100.0, pytest.approx(0.4), None, None),
+    ]
+
+
+def test_units_are_spread_over_weeks(spark, tmp_path):
+    """Twelve units in the six days to Tuesday, 7 May 2024: four days lie in the week before."""
+    def seen(i, day, key, sold, seller):
+        return response(i, day, key, 1, {"id": key, "price": 5.0, "quantity_sold": {"value": sold}, "current_seller": {"id": seller}})
+
+    tuesday = D1.replace(day=7)
+    rows = [seen(1, D1, 1, 100, 7), seen(2, tuesday, 1, 112, 8), seen(3, D1, 2, 4, 9), seen(4, tuesday, 2, 4, 9)]
+    got = Q.seller_market_share(spark, write_tables(spark, tmp_path, product_pages=rows)).collect()
+    found = {(str(r.week), r.seller_id): (r.units, r.revenue, r.share) for r in got}
+    assert found == {
+        ("2024-04-29", 8): (8.0, 40.0, 1.0), ("2024-05-06", 8): (4.0, 20.0, 1.0),
+        ("2024-04-29", 9): (0.0, 0.0, 0.0), ("2024-05-06", 9): (0.0, 0.0, 0.0),
+    }
