@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -19,20 +20,26 @@ from marketlake.session import ship_package, stored
 
 #: How the tokenizer splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks_file: str):
-    """The byte-level tokenizer of a rank file; one per Python process."""
+def encoder(folder: str):
+    """The byte-level tokenizer whose files lie in ``folder``; one per Python process.
+
+    Its added tokens, such as an end marker, have their own ids where a text spells them out.
+    """
     import tiktoken
 
-    with open(ranks_file, "rb") as lines:
+    with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, folder: str, capacity: int, end_id: int) -> DataFrame:
     """Every document's ids, closed by ``end_id``, as pieces of at most
     ``capacity`` ids: a shorter first piece, if any, then full ones.
 
@@ -41,12 +48,12 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int) -
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = encoder(ranks_file), TaskContext.get().partitionId()
+        encode, part = encoder(folder), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode.encode_to_numpy(text, disallowed_special=()), np.uint32(end_id)).astype("<u4")
+                ids = np.append(encode.encode_to_numpy(text, allowed_special="all"), np.uint32(end_id)).astype("<u4")
                 starts = range(len(ids) % capacity - capacity if len(ids) % capacity else 0, len(ids), capacity)
                 for piece, start in enumerate(starts):
                     own = ids[max(start, 0) : start + capacity]
@@ -130,8 +137,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
-    pieces = stored(token_pieces(docs, ranks_file, capacity, end_id), "pieces")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = stored(token_pieces(docs, folder, capacity, end_id), "pieces")
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     plan = packing_plan({r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
 

@@ -24,7 +24,7 @@ def story(i, n=60):
 def texts():
     """Copies, near copies, shared lines, nulls, blanks, one long text."""
     line = "This line stands in several documents.\n"
-    rows = [story(i) for i in range(20)] + [story(3)] * 5 + [story(4) + " one more", None, "", " \n\t", "Two words", "two  WORDS"]
+    rows = [story(i) for i in range(20)] + [story(3)] * 5 + [story(4) + " one more", None, "", " \n\t", "Two words", "two  WORDS", "one<|endoftext|> two <|endoftext|>"]
     return rows + [line + story(30 + i) + "\n  " + line.upper() for i in range(4)] + [story(99, 30_000)]
 
 
