@@ -39,6 +39,8 @@ LOAD_LOG = TableSpec(
     None,
     partition="run_date",
 )
+# Run dates that no backfill or catch-up load may use.
+WITHDRAWN = TableSpec("withdrawn_runs", "run_date DATE", ("run_date",))
 
 
 class LoadStopped(RuntimeError):
@@ -49,6 +51,7 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     tables = dict(WAREHOUSE_TABLES)
     tables[REJECTS.name] = REJECTS
     tables[LOAD_LOG.name] = LOAD_LOG
+    tables[WITHDRAWN.name] = WITHDRAWN
     return Warehouse(spark, root, tables)
 
 
@@ -191,6 +194,16 @@ def loaded_run_dates(wh: Warehouse) -> set:
     return {r[0] for r in wh.read(LOAD_LOG.name).select("run_date").distinct().collect()}
 
 
+def withdrawn_run_dates(wh: Warehouse) -> set:
+    return {r[0] for r in wh.read(WITHDRAWN.name).collect()} if wh.exists(WITHDRAWN.name) else set()
+
+
+def landed_for(wh: Warehouse, data_dir: str, source: str) -> DataFrame:
+    """Landed responses without those of withdrawn run dates."""
+    responses, aside = I.landed(wh.spark, data_dir, source), withdrawn_run_dates(wh)
+    return responses.where(~F.col("run_date").isin(*aside)) if aside else responses
+
+
 # --------------------------------------------------------------------------
 # Named jobs over a data folder.  Each writes to a new warehouse under the
 # session's shared work folder unless a warehouse root is given.
@@ -243,7 +256,7 @@ def chosen_products_load(
 def backfill_loads(
     spark: SparkSession, data_dir: str, warehouse_root: str | None = None, batch_days: int = 31
 ) -> DataFrame:
-    """Load every landed run date, oldest first, resuming at the first date not yet loaded.
+    """Load every landed run date but withdrawn ones, oldest first, resuming at the first date not yet loaded.
 
     Dates are loaded in ascending batches of ``batch_days`` consecutive run
     dates, each logged once it is stored, so a stopped backfill goes on after
@@ -253,7 +266,8 @@ def backfill_loads(
     root = warehouse_root or fresh_dir(spark, "warehouse")
     wh = open_warehouse(spark, root)
     done = loaded_run_dates(wh)
-    dates = landed_run_dates(spark, data_dir)
+    aside = withdrawn_run_dates(wh)
+    dates = [d for d in landed_run_dates(spark, data_dir) if d not in aside]
     missing = [d for d in dates if d not in done]
     # Resume from the first date not yet loaded and reload every later date,
     # so that later dates are always applied after earlier ones.
