@@ -18,6 +18,8 @@ from marketlake.session import ship_package, stored
 WORDS, LINK = 5, 80
 #: Groups whose counts make a document's point, and slots that count how common a shingle is.
 GROUPS, SLOTS = 128, 1 << 18
+#: Bits that tell which texts are needed again, as so many bitmaps of Spark's size.
+BITMAPS, BITS = 1 << 10, 1 << 15
 
 _random = np.random.default_rng(5)
 _BYTES = _random.integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -110,16 +112,38 @@ def rare_first(common: np.ndarray):
     return run
 
 
-def points_and_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The partition's different sets with their points, one byte per group: 255 and more is 255."""
-    seen: set[int] = set()
-    for batch in batches:
-        sets = {set_id(s): s for s in map(shingle_set, batch["text"].drop_duplicates())}
-        sets = [s for i, s in sets.items() if i not in seen]
-        seen.update(map(set_id, sets))
-        counts = (np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets)
-        points = [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]
-        yield pd.DataFrame({"id": [set_id(s) for s in sets], "point": points, "shingles": [s.tobytes() for s in sets]})
+def row_bits(rows: DataFrame) -> np.ndarray:
+    """A bit for every remainder that a ``row`` may have, set where ``rows`` hold it.
+
+    The bits take the same few megabytes for any number of rows.
+    """
+    bit = F.pmod("row", F.lit(BITMAPS * BITS))
+    maps = rows.groupBy(F.shiftright(bit, 15).alias("at")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(BITS - 1))).alias("bits"))
+    bits = np.zeros((BITMAPS, BITS // 8), np.uint8)
+    for r in maps.collect():
+        bits[r["at"]] = np.frombuffer(r["bits"], np.uint8)
+    return bits.ravel()
+
+
+def points_and_sets(bits: np.ndarray):
+    """The partition's different sets with their points, one byte per group: 255 and more is 255.
+
+    Only of texts whose ``row`` has its bit set.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        for batch in batches:
+            bit = batch["row"].to_numpy() % (BITMAPS * BITS)
+            texts = batch["text"][(bits[bit >> 3] >> (bit & 7)) & 1 == 1]
+            sets = {set_id(s): s for s in map(shingle_set, texts.drop_duplicates())}
+            sets = [s for i, s in sets.items() if i not in seen]
+            seen.update(map(set_id, sets))
+            counts = (np.bincount((s >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS) for s in sets)
+            points = [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]
+            yield pd.DataFrame({"id": [set_id(s) for s in sets], "point": points, "shingles": [s.tobytes() for s in sets]})
+
+    return run
 
 
 @F.pandas_udf(BooleanType())
@@ -168,12 +192,14 @@ def ordered(other: str) -> tuple[Column, Column]:
 def linked_pairs(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets link: first by their points, then exactly.
 
-    Only sets that stand in a pair are built, each from one text that has it.
+    Only sets that stand in a pair are built, each from one text that has it
+    (and a few more, whose texts share a bit with these).  Texts stay where
+    they are: no shuffle moves them.
     """
     pairs = stored(pairs.distinct(), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows = stored(sizes.join(ends, "id", "left_semi").groupBy("id").agg(F.min("row").alias("row")).select("row"), "rows")
-    sets = texts.join(rows, "row", "left_semi").select("text").mapInPandas(points_and_sets, "id long, point binary, shingles binary")
+    bits = row_bits(sizes.join(ends, "id", "left_semi").groupBy("id").agg(F.min("row").alias("row")))
+    sets = texts.select("row", "text").mapInPandas(points_and_sets(bits), "id long, point binary, shingles binary")
     sets = stored(sets.dropDuplicates(["id"]), "sets")
     for column, test in (("point", may_link), ("shingles", do_link)):
         for side in ("a", "b"):

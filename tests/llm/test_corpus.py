@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -254,6 +255,13 @@ def test_near_duplicates_find_texts_with_words_added_at_one_end(spark):
     assert got == {k: (85 if k % 2 else 100, k - k % 2) for k in range(40)}
 
 
+def test_sets_are_built_only_for_rows_that_are_needed(spark):
+    bits = shingles.row_bits(spark.createDataFrame([(-5,), (1 << 40,)], "row long"))
+    texts = pd.DataFrame({"row": [-5, 7, 1 << 40], "text": ["one", "two", "three"]})
+    (sets,) = shingles.points_and_sets(bits)(iter([texts]))
+    assert set(sets["id"]) == {shingles.set_id(shingles.shingle_set(t)) for t in ("one", "three")}
+
+
 def test_one_row_of_every_group_stays(spark):
     """Also of repeated rows and of texts without ids; blank texts are no group."""
     rows = [(1, story(1)), (1, story(1)), (2, story(1)), (None, story(2)), (None, story(2)), (None, story(3)), (None, story(3) + " more"), (4, ""), (4, "")]
