@@ -86,9 +86,11 @@ def listing_position_price_effect(spark: SparkSession, data_dir: str) -> DataFra
         place = (F.col("before") + (F.col("n") + 1) / 2).alias(f"_{value}_place")
         pairs = pairs.join(places.select(*group, value, place), [*group, value])
     differ = (F.min("rank") < F.max("rank")) & (F.min("change") < F.max("change"))
+    # Not corr: it divides by the spread in every group, also where the condition leaves its result out.
+    spread = F.stddev_pop("_rank_place") * F.stddev_pop("_change_place")
     return pairs.groupBy(*group).agg(
         F.count("*").alias("pairs"), F.avg("change").alias("avg_change"),
-        F.when(differ, F.corr("_rank_place", "_change_place")).alias("rank_correlation"),
+        F.when(differ, F.covar_pop("_rank_place", "_change_place") / spread).alias("rank_correlation"),
     )
 
 

@@ -53,6 +53,16 @@ def test_index_ignores_new_products_and_scale(spark, tmp_path):
     assert [r.price_index for r in got] == pytest.approx([100, 200, 100])
 
 
+def test_no_correlation_where_nothing_differs(spark, tmp_path):
+    """Category 1: prices stay, so no order of changes; category 2: the second product gets dearer, the first doesn't."""
+    listed = {1: [11, 12], 2: [21, 22]}
+    pages = [response(i, D1, key, 1, {"data": [{"id": p} for p in ids]}) for i, (key, ids) in enumerate(listed.items())]
+    prices = [(day, p, 6.0 if (day, p) == (D2, 22) else 5.0) for day in (D1, D2) for ids in listed.values() for p in ids]
+    rows = [response(i, day, p, 1, {"id": p, "price": price}) for i, (day, p, price) in enumerate(prices)]
+    got = Q.listing_position_price_effect(spark, write_tables(spark, tmp_path, listing_pages=pages, product_pages=rows)).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 2, 0.0, None), (2, 1, 2, pytest.approx(0.1), pytest.approx(1.0))]
+
+
 def test_stock_runs_out_as_it_sells(spark, sf_dir, tmp_path):
     report = O.stockout_report(spark, sf_dir)
     assert report["judged"] > 50 and report["error"] <= 0.8 * report["base_rate_error"]
