@@ -37,7 +37,7 @@ def test_few_directions(spark):
     """Shorter vectors end in zeros; directions without spread are no components."""
     line = whitening.whiten(rows_of(spark, [[1.0, 2.0, 0.0], [2.0, 4.0], [3.0, 6.0], [3.0, 6.0, 0.0]])).toPandas()
     assert line["component"].tolist() == [1] * 4 and line["n"].tolist() == [3] * 4
-    assert np.abs(line["whitened"]) == pytest.approx([1.5**0.5, 0, 1.5**0.5, 1.5**0.5], abs=1e-9)
+    assert np.abs(line["whitened"]).tolist() == pytest.approx([1.5**0.5, 0, 1.5**0.5, 1.5**0.5], abs=1e-9)
     assert line["explained"].tolist() == pytest.approx([1] * 4)
     for vectors in ([], [None], [[]], [[1.0, 2.0]] * 3):
         same = whitening.whiten(rows_of(spark, vectors))
